@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every executor.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join only when it is proven small.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap whatever
+    the size. A larger side is returned unhinted, and Catalyst falls back to
+    a shuffled join (with adaptive skew handling) instead of shipping an
+    unbounded table to every executor.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
