@@ -60,25 +60,22 @@ def tag_source_file(df: DataFrame, column: str = "filename") -> DataFrame:
     return df.withColumn(column, F.col("_metadata.file_name"))
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table (with a commit marker or data files) exists at ``path``."""
+def ensure_parquet_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
+    """Create an empty Parquet table at ``path`` unless one exists; return it.
+
+    The table is read with its declared schema, so an empty (or empty
+    partitioned) table reads as zero rows instead of failing inference.
+    """
     try:
-        spark.read.parquet(path).schema
-        return True
+        return spark.read.schema(schema).parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "Path does not exist" in str(exc):
-            return False
-        raise
-
-
-def ensure_parquet_table(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
-    """Create an empty Parquet table at ``path`` unless one exists; return it."""
-    if not table_exists(spark, path):
-        writer = spark.createDataFrame([], schema).write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    return spark.read.parquet(path)
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    writer = spark.createDataFrame([], schema).write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
@@ -90,11 +87,20 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     return batch.join(target.select(key).distinct(), key, "left_anti")
 
 
-def merge_insert_only(spark: SparkSession, batch: DataFrame, target_path: str, key: str = KEY) -> DataFrame:
-    """Append to the Parquet table at ``target_path`` the batch rows it lacks; return the table."""
-    target = spark.read.parquet(target_path)
-    new_rows(batch, target, key).select(*target.columns).write.mode("append").parquet(target_path)
-    return spark.read.parquet(target_path)
+def merge_insert_only(
+    spark: SparkSession, batch: DataFrame, target_path: str, key: str = KEY, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Append to the Parquet table at ``target_path`` the batch rows it lacks; return the table.
+
+    The target has the batch's columns; it is read with the batch's schema,
+    so an empty target works too.
+    """
+    target = spark.read.schema(batch.schema).parquet(target_path)
+    writer = new_rows(batch, target, key).select(*batch.columns).write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target_path)
+    return spark.read.schema(batch.schema).parquet(target_path)
 
 
 def loaded_schema(service: str, key_type: T.DataType = T.StringType(), amount_type: T.DataType = T.DoubleType()) -> T.StructType:
@@ -131,7 +137,7 @@ def load_month(
     staged = spark.read.parquet(staging_path)
     name = os.path.basename(file_path.rstrip("/"))
     batch = fingerprint_full(staged).withColumn("filename", F.lit(name))
-    return merge_insert_only(spark, batch, target_path)
+    return merge_insert_only(spark, batch.select(*loaded_schema(service).names), target_path)
 
 
 def reload_staging(rows: DataFrame, staging_path: str) -> DataFrame:
@@ -168,7 +174,7 @@ def backfill(spark: SparkSession, service: str, file_paths: list[str], target_pa
     ensure_parquet_table(spark, target_path, loaded_schema(service))
     paths = sorted(file_paths, key=lambda p: os.path.basename(p.rstrip("/")))
     rows = read_csv_strict(spark, paths, svc.schema(), file_column="filename")
-    batch = fingerprint_full(rows)
+    batch = fingerprint_full(rows).select(*loaded_schema(service).names)
     return merge_insert_only(spark, first_file_rows(batch), target_path)
 
 
@@ -208,9 +214,7 @@ def load_month_warehouse(
         .withColumn(date_column, F.to_date(svc.pickup))
         .select(*target_schema.names)
     )
-    target = spark.read.parquet(target_path)
-    new_rows(batch, target).select(*target.columns).write.mode("append").partitionBy(date_column).parquet(target_path)
-    return spark.read.parquet(target_path).select(*target_schema.names)
+    return merge_insert_only(spark, batch, target_path, partition_by=[date_column])
 
 
 # ------------------------------------------------ jobs over a folder of tables
