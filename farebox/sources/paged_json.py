@@ -2,11 +2,13 @@
 
 ``read_paged_json`` reads numbered pages (1, 2, ...) of an API that has no
 known page count and answers an empty array past its last page. Spark must
-plan partitions before reading, so the reader first finds the last page
-with a doubling probe and a bisection (O(log n) page requests, made on the
-driver), then executors fetch contiguous page ranges in parallel and emit
-one row per array element. The fetch function is injected, which lets the
-same source run against HTTP, files or a test double.
+plan partitions before reading, so the reader first finds an end with a
+doubling probe and a bisection (O(log n) page requests, made on the
+driver), then executors fetch contiguous page ranges in parallel, emitting
+one row per array element and a marker for each empty page. The result is
+cut at the first empty page, so it is exact even when a later page is
+non-empty. The fetch function is injected, which lets the same source run
+against HTTP, files or a test double.
 
 ``load_json_records`` turns JSON record text into a typed table: names are
 snake-cased, each field gets the narrowest type all its values parse as
@@ -74,17 +76,20 @@ class PagedJsonReader(DataSourceReader):
         self.pages_per_task = pages_per_task
 
     def partitions(self):
-        last = find_last_page(self.fetch, self.first_page)
-        if last < self.first_page:
-            return [PageRange(self.first_page, self.first_page - 1)]
+        # Read through the empty page after the probed end, so the first
+        # empty page is always among the pages read.
+        end = find_last_page(self.fetch, self.first_page) + 1
         return [
-            PageRange(start, min(start + self.pages_per_task - 1, last))
-            for start in range(self.first_page, last + 1, self.pages_per_task)
+            PageRange(start, min(start + self.pages_per_task - 1, end))
+            for start in range(self.first_page, end + 1, self.pages_per_task)
         ]
 
     def read(self, partition: PageRange):
         for page in range(partition.first, partition.last + 1):
-            for record in _records(self.fetch(page)):
+            records = _records(self.fetch(page))
+            if not records:
+                yield (page, None)
+            for record in records:
                 yield (page, json.dumps(record, ensure_ascii=False))
 
 
@@ -114,12 +119,16 @@ def read_paged_json(spark: SparkSession, fetch: Fetch, first_page: int = 1, page
     """
     source = type("BoundPagedJsonSource", (PagedJsonSource,), {"fetch": staticmethod(fetch)})
     spark.dataSource.register(source)
-    return (
+    pages = (
         spark.read.format(PagedJsonSource.name())
         .option("first_page", str(first_page))
         .option("pages_per_task", str(pages_per_task))
         .load()
     )
+    # The page scan is listed once; its small set of empty-page markers
+    # gives the cut (a single number brought to the driver).
+    first_empty = pages.filter(F.col("record").isNull()).agg(F.min("page")).first()[0]
+    return pages.filter(F.col("record").isNotNull() & (F.col("page") < F.lit(first_empty)))
 
 
 def snake_case(name: str) -> str:
