@@ -136,9 +136,9 @@ def snake_case(name: str) -> str:
     return re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name).lower()
 
 
-def _field_order(records: DataFrame, column: str) -> list[str]:
+def _field_order(raw: DataFrame) -> list[str]:
     """Field names in the order they first appear within records (a small aggregate)."""
-    keys = records.select(F.posexplode(F.json_object_keys(F.col(column))).alias("pos", "key"))
+    keys = raw.select(F.posexplode(F.json_object_keys(F.col("value"))).alias("pos", "key"))
     order = keys.groupBy("key").agg(F.min("pos").alias("pos")).orderBy("pos", "key")
     return [r["key"] for r in order.collect()]
 
@@ -146,15 +146,16 @@ def _field_order(records: DataFrame, column: str) -> list[str]:
 def load_json_records(records: DataFrame, table_path: str, column: str = "record") -> DataFrame:
     """Write JSON record text as a typed table at ``table_path``; return it as stored.
 
-    The raw records are first landed as JSON lines next to the table and
-    read back with Spark's JSON reader, so parsing stays in the JVM and is
-    spread over all tasks.
+    The records are landed once as JSON lines next to the table; field
+    order, types and the table all come from that landed copy, so the
+    source (an API, say) is read a single time here. Parsing stays in the
+    JVM and is spread over all tasks.
     """
     spark = records.sparkSession
     raw_path = f"{table_path.rstrip('/')}_raw"
     records.select(F.col(column).alias("value")).write.mode("overwrite").text(raw_path)
     text = spark.read.option("primitivesAsString", "true").json(raw_path)
-    order = [k for k in _field_order(records, column) if k in text.columns]
+    order = [k for k in _field_order(spark.read.text(raw_path)) if k in text.columns]
 
     probes = []
     for k in order:
