@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from farebox.sources import tables
 from farebox.streaming import sinks
 from farebox.streaming.messages import decode_trips, trip_messages
-from farebox.streaming.sessions import sessionize
+from farebox.streaming.sessions import sessionize, sessionize_batch, sessionize_window
 
 TS = dt.datetime
 MESSAGES = "msg_offset bigint, topic_partition int, published_at timestamp, value string"
@@ -67,6 +67,13 @@ def test_published_messages_round_trip(spark):
     }
 
 
+def test_tied_times_stay_in_one_session(spark):
+    rows = [(1, TS(2020, 10, 1, 0, 0))] + [(1, TS(2020, 10, 1, 2, 0))] * 3 + [(1, TS(2020, 10, 1, 2, 10))]
+    df = spark.createDataFrame(rows, "PULocationID bigint, lpep_pickup_datetime timestamp_ntz").repartition(3)
+    got = sorted(r.trips for r in sessionize(df, gap="30 minutes").collect())
+    assert got == [1, 4]
+
+
 def test_sessions_join_at_exactly_the_gap(spark):
     rows = [(1, TS(2020, 10, 1, 0, 0, 0)), (1, TS(2020, 10, 1, 0, 5, 0)), (1, TS(2020, 10, 1, 0, 10, 1)), (None, TS(2020, 10, 1, 0, 0)), (2, None)]
     df = spark.createDataFrame(rows, "PULocationID bigint, lpep_pickup_datetime timestamp_ntz")
@@ -84,7 +91,7 @@ g AS (
   SELECT *, CASE WHEN lag(t) OVER (PARTITION BY pu ORDER BY t) IS NULL
                    OR t - lag(t) OVER (PARTITION BY pu ORDER BY t) > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
   FROM e
-), s AS (SELECT *, sum(starts) OVER (PARTITION BY pu ORDER BY t ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+), s AS (SELECT *, sum(starts) OVER (PARTITION BY pu ORDER BY t RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
 SELECT pu AS PULocationID, timezone('UTC', min(t)) AS session_start,
        timezone('UTC', max(t) + INTERVAL 30 MINUTE) AS session_end, count(*) AS trips
 FROM s GROUP BY pu, sid
@@ -126,3 +133,13 @@ def test_stream_to_table_is_exactly_once_across_restarts(spark, scratch):
     assert sorted(r.msg_offset for r in trips.collect()) == [0, 1, 3]
     assert {r.pickup_date for r in trips.collect()} == {dt.date(2020, 10, 1)}
     assert sorted(r.msg_offset for r in spark.read.parquet(quarantine).collect()) == [2, 4]
+
+
+def test_bucketed_sessions_equal_session_windows(spark, mid_dir):
+    """Buckets far shorter than sessions: every bucket boundary is crossed."""
+    good, _ = decode_trips(tables.read_table(spark, mid_dir, "trip_messages"))
+    hot = good.withColumn("PULocationID", F.when(F.col("msg_offset") % 3 == 0, F.lit(1)).otherwise(F.col("PULocationID")))
+    for source in (good, hot):
+        expected = sorted(map(tuple, sessionize_window(source, gap="45 minutes").collect()), key=str)
+        got = sorted(map(tuple, sessionize_batch(source, gap="45 minutes", bucket="10 minutes").collect()), key=str)
+        assert got == expected
