@@ -190,10 +190,11 @@ def load_month_warehouse(
 
     The file is read leniently with its declared positional columns and
     amounts as decimals to cents: surplus trailing fields are ignored, other
-    bad lines are appended to the quarantine with file name, line number,
-    text and reason. Rows get the 16-byte route fingerprint and their file
-    name, and are merged insert-only into a target partitioned by pickup
-    date, created if absent.
+    bad lines go to the quarantine with file name, line number, text and
+    reason (one partition per file, replaced when the file is loaded
+    again). Rows get the 16-byte route fingerprint and their file name, and
+    are merged insert-only into a target partitioned by pickup date,
+    created if absent.
     """
     from farebox.sources.csv_files import declared_csv_schema, read_csv_lenient
 
@@ -206,7 +207,14 @@ def load_month_warehouse(
     )
     ensure_parquet_table(spark, target_path, target_schema, [date_column])
     rows, rejected = read_csv_lenient(spark, file_path, schema)
-    rejected.write.mode("append").parquet(quarantine_path)
+    # The quarantine is partitioned by file and a load replaces only its own
+    # file's partition, so rerunning a file does not repeat its bad lines.
+    (
+        rejected.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_name")
+        .parquet(quarantine_path)
+    )
     name = os.path.basename(file_path.rstrip("/"))
     batch = (
         fingerprint_route(rows)

@@ -113,7 +113,7 @@ def test_warehouse_load_quarantines_and_partitions(spark, scratch):
     assert out.count() == 2  # the clean row and the surplus row share a route key; both came in one load
     assert dict(out.dtypes)["unique_row_id"] == "binary"
     assert os.path.isdir(os.path.join(target, "pickup_date=2020-01-01"))
-    assert {(r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect()} == {(4, "bad value: fare_amount")}
+    assert [(r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect()] == [(4, "bad value: fare_amount")]
 
 
 def _yellow_rows(spark):
