@@ -96,13 +96,15 @@ def longest_trip(green: DataFrame) -> DataFrame:
 def top_pickup_zones(green: DataFrame, zones: DataFrame, day: str = "2019-10-18", min_total: float = 13000.0) -> DataFrame:
     """Pickup zone names whose total amount on ``day`` exceeds ``min_total``.
 
-    Zones sharing a name are one group; trips without a zone form the NULL group.
+    Zones sharing a name are one group; trips without a zone form the NULL
+    group. Amounts are summed as exact decimals and converted once, so the
+    total does not depend on how rows are spread over tasks.
     """
     kept = green.filter(on_days("lpep_pickup_datetime", day, day)).select(
-        id_to_int("PULocationID").alias("_zid"), "total_amount"
+        id_to_int("PULocationID").alias("_zid"), F.col("total_amount").try_cast("decimal(38,10)").alias("_amount")
     )
     joined = kept.join(_zone_names(zones), "_zid", "left")
-    sums = joined.groupBy("zone").agg(F.sum("total_amount").alias("total_amount"))
+    sums = joined.groupBy("zone").agg(F.sum("_amount").cast("double").alias("total_amount"))
     return sums.filter(F.col("total_amount") > F.lit(min_total))
 
 
@@ -239,11 +241,17 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
         F.sum("improvement_surcharge").alias("revenue_monthly_improvement_surcharge"),
         F.sum("total_amount").alias("revenue_monthly_total_amount"),
         F.count(F.lit(1)).alias("total_monthly_trips"),
-        F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
-        F.avg(F.col("trip_distance").cast("double")).alias("avg_monthly_trip_distance"),
+        _exact_mean("passenger_count").alias("avg_monthly_passenger_count"),
+        _exact_mean("trip_distance").alias("avg_monthly_trip_distance"),
     )
 
 
+def _exact_mean(c: str) -> Column:
+    """Mean of non-NULL values from an exact sum, so it does not depend on summation order."""
+    n = F.count(c)
+    return F.when(n > 0, F.sum(c).cast("double") / n)
+
+
 # ------------------------------------------------ jobs over a folder of tables
 #
 # Parameters of the jobs: the dates, months and zones the questions were
@@ -389,11 +397,11 @@ ORDER BY trip_distance DESC, lpep_pickup_datetime ASC NULLS LAST LIMIT 1
 """
 
 TOP_PICKUP_ZONES_SQL = f"""
-SELECT z.zone, sum(t.total_amount) AS total_amount
+SELECT z.zone, CAST(sum(TRY_CAST(t.total_amount AS DECIMAL(38,10))) AS DOUBLE) AS total_amount
 FROM green_trips t LEFT JOIN taxi_zones z ON {_INT_PU} = z.locationid
 WHERE CAST(t.lpep_pickup_datetime AS DATE) = DATE '{TOP_ZONES_DAY}'
 GROUP BY z.zone
-HAVING sum(t.total_amount) > {TOP_ZONES_MIN_TOTAL}
+HAVING CAST(sum(TRY_CAST(t.total_amount AS DECIMAL(38,10))) AS DOUBLE) > {TOP_ZONES_MIN_TOTAL}
 """
 
 LARGEST_TIP_SQL = f"""
@@ -475,8 +483,8 @@ SELECT pickup_zone AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS
   sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
   sum(total_amount) AS revenue_monthly_total_amount,
   count(*) AS total_monthly_trips,
-  avg(CAST(passenger_count AS DOUBLE)) AS avg_monthly_passenger_count,
-  avg(CAST(trip_distance AS DOUBLE)) AS avg_monthly_trip_distance
+  CASE WHEN count(passenger_count) > 0 THEN CAST(sum(passenger_count) AS DOUBLE) / count(passenger_count) END AS avg_monthly_passenger_count,
+  CASE WHEN count(trip_distance) > 0 THEN CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) END AS avg_monthly_trip_distance
 FROM ({core.FACT_TRIPS_SQL}) f
 GROUP BY 1, 2, 3
 """

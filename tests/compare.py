@@ -60,7 +60,7 @@ def _equal(a, b, rel: float) -> bool:
         a, b = float(a), float(b)
         if math.isnan(a) or math.isnan(b):
             return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+        return a == b if rel == 0 else math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, decimal.Decimal) or isinstance(b, decimal.Decimal):
         return decimal.Decimal(str(a)) == decimal.Decimal(str(b))
     return a == b
