@@ -17,7 +17,9 @@ in one task: a key with a third of all rows is cut into time buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.durations import utc_instant
@@ -25,15 +27,29 @@ from farebox.operators.joins import bounded_broadcast
 
 SESSION_COLUMNS = ("session_start", "session_end", "trips")
 
+Keys = str | Sequence[str]
+
+
+def _key_names(key: Keys) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _key_struct(key: Keys) -> Column:
+    """All key columns as one comparable value (NULLs compare equal in grouping)."""
+    return F.struct(*[F.col(k) for k in _key_names(key)])
+
 
 def sessionize(
     trips: DataFrame,
-    key: str = "PULocationID",
+    key: Keys = "PULocationID",
     ts: str = "lpep_pickup_datetime",
     gap: str = "30 minutes",
     watermark: str | None = None,
 ) -> DataFrame:
-    """Sessions per ``key`` (NULL is a key of its own); rows without a time are ignored."""
+    """Sessions per ``key`` (one column or several; NULL is a key of its own).
+
+    Rows without a time are ignored.
+    """
     if not trips.isStreaming and watermark is None:
         return sessionize_batch(trips, key, ts, gap)
     return sessionize_window(trips, key, ts, gap, watermark)
@@ -41,7 +57,7 @@ def sessionize(
 
 def sessionize_window(
     trips: DataFrame,
-    key: str = "PULocationID",
+    key: Keys = "PULocationID",
     ts: str = "lpep_pickup_datetime",
     gap: str = "30 minutes",
     watermark: str | None = None,
@@ -50,9 +66,9 @@ def sessionize_window(
     events = trips.filter(F.col(ts).isNotNull()).withColumn("_event_time", utc_instant(ts))
     if watermark is not None:
         events = events.withWatermark("_event_time", watermark)
-    grouped = events.groupBy(F.col(key), F.session_window("_event_time", gap).alias("_session"))
+    grouped = events.groupBy(*[F.col(k) for k in _key_names(key)], F.session_window("_event_time", gap).alias("_session"))
     return grouped.agg(F.count(F.lit(1)).alias("trips")).select(
-        F.col(key),
+        *_key_names(key),
         F.col("_session.start").alias("session_start"),
         F.col("_session.end").alias("session_end"),
         "trips",
@@ -68,7 +84,7 @@ def _seconds(interval: str) -> int:
 
 def sessionize_batch(
     trips: DataFrame,
-    key: str = "PULocationID",
+    key: Keys = "PULocationID",
     ts: str = "lpep_pickup_datetime",
     gap: str = "30 minutes",
     bucket: str = "1 day",
@@ -90,7 +106,7 @@ def sessionize_batch(
     g_micros = _seconds(gap) * 1_000_000
     b_micros = _seconds(bucket) * 1_000_000
     events = trips.filter(F.col(ts).isNotNull()).select(
-        F.col(key).alias("_k"),
+        _key_struct(key).alias("_k"),
         F.unix_micros(utc_instant(ts)).alias("_t"),
     )
     events = events.withColumn("_b", F.floor(F.col("_t") / F.lit(b_micros)))
@@ -127,7 +143,7 @@ def sessionize_batch(
         F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("trips")
     )
     return sessions.select(
-        F.col("_k").alias(key),
+        *[F.col("_k")[k].alias(k) for k in _key_names(key)],
         F.timestamp_micros(F.col("_s")).alias("session_start"),
         F.timestamp_micros(F.col("_e") + F.lit(g_micros)).alias("session_end"),
         "trips",

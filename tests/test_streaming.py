@@ -143,3 +143,12 @@ def test_bucketed_sessions_equal_session_windows(spark, mid_dir):
         expected = sorted(map(tuple, sessionize_window(source, gap="45 minutes").collect()), key=str)
         got = sorted(map(tuple, sessionize_batch(source, gap="45 minutes", bucket="10 minutes").collect()), key=str)
         assert got == expected
+
+
+def test_sessions_over_several_keys(spark):
+    rows = [(1, "a", TS(2020, 10, 1, 0, 0)), (1, "a", TS(2020, 10, 1, 0, 20)), (1, "b", TS(2020, 10, 1, 0, 10)), (None, None, TS(2020, 10, 1, 0, 5))]
+    df = spark.createDataFrame(rows, "PULocationID bigint, vendor string, lpep_pickup_datetime timestamp_ntz")
+    batch = sorted(map(tuple, sessionize(df, key=["PULocationID", "vendor"]).collect()), key=str)
+    window = sorted(map(tuple, sessionize_window(df, key=["PULocationID", "vendor"]).collect()), key=str)
+    assert batch == window
+    assert sorted(r[-1] for r in batch) == [1, 1, 2]
