@@ -144,7 +144,7 @@ def _field_order(raw: DataFrame) -> list[str]:
 
 
 def load_json_records(records: DataFrame, table_path: str, column: str = "record") -> DataFrame:
-    """Write JSON record text as a typed table at ``table_path``; return it as stored.
+    """Write JSON record text as a typed table at a new ``table_path``; return it as stored.
 
     The records are landed once as JSON lines next to the table; field
     order, types and the table all come from that landed copy, so the
@@ -153,7 +153,7 @@ def load_json_records(records: DataFrame, table_path: str, column: str = "record
     """
     spark = records.sparkSession
     raw_path = f"{table_path.rstrip('/')}_raw"
-    records.select(F.col(column).alias("value")).write.mode("overwrite").text(raw_path)
+    records.select(F.col(column).alias("value")).write.mode("errorifexists").text(raw_path)
     text = spark.read.option("primitivesAsString", "true").json(raw_path)
     order = [k for k in _field_order(spark.read.text(raw_path)) if k in text.columns]
 
@@ -182,5 +182,5 @@ def load_json_records(records: DataFrame, table_path: str, column: str = "record
         else:
             typed = c
         cols.append(typed.alias(snake_case(k)))
-    text.select(*cols).write.mode("overwrite").parquet(table_path)
+    text.select(*cols).write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path)
