@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators.joins import bounded_broadcast
-from farebox.operators.quality import Check, quality_report
+from farebox.operators.quality import Check
 from farebox.plans import core, marts, staging
 from farebox.sources import tables
 
@@ -48,7 +48,6 @@ MODEL_DEPENDENCIES = {
     "fhv_traveltime_p90": ("dim_fhv_trips",),
 }
 STAGING_MODELS = ("stage_green", "stage_yellow", "stage_fhv")
-TESTED_MODELS = ("stage_green", "stage_yellow")
 
 
 def staging_checks(model: str, staged: DataFrame, zones: DataFrame) -> list[Check]:

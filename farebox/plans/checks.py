@@ -9,7 +9,6 @@ payment codes of staged green trips.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.functions.codes import payment_description, surrogate_key
 from farebox.operators import quality
@@ -59,10 +58,6 @@ def surrogate_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.withColumn("tripid", surrogate_key(pairs.schema, "VendorID", "lpep_pickup_datetime"))
 
 
-def test_staging_models_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build.test_staging_models_job(spark, tables_dir)
-
-
 # Reference SQL (DuckDB) of the check jobs.
 CHECK_UNIQUE_SQL = f"""
 SELECT tripid AS unique_field, count(*) AS n_records
@@ -106,5 +101,3 @@ SELECT DISTINCT VendorID, lpep_pickup_datetime,
       coalesce(strftime(lpep_pickup_datetime, '%Y-%m-%d %H:%M:%S'), '_dbt_utils_surrogate_key_null_')) AS tripid
 FROM green_trips
 """
-
-TEST_STAGING_MODELS_SQL = build.TEST_STAGING_MODELS_SQL

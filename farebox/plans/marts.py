@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.durations import whole_seconds
 from farebox.plans import core
-from farebox.sources import tables
 
 FARE_PERCENTILES = (0.9, 0.95, 0.97)
 

@@ -6,20 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+# Money and distances are kept to the cent.
 AMOUNT = T.DecimalType(18, 2)
 
-# Monetary columns of metered trips, in file order (ehail_fee is green only).
-AMOUNT_COLUMNS = (
-    "fare_amount",
-    "extra",
-    "mta_tax",
-    "tip_amount",
-    "tolls_amount",
-    "ehail_fee",
-    "improvement_surcharge",
-    "total_amount",
-)
-
 
 @dataclass(frozen=True)
 class Service:

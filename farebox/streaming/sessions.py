@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from farebox.functions.durations import utc_instant
 from farebox.operators.joins import bounded_broadcast
 
-SESSION_COLUMNS = ("session_start", "session_end", "trips")
-
 Keys = str | Sequence[str]
 
 
