@@ -7,11 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit trip jobs on a cluster: adaptive execution coalesces
-# small shuffle partitions, splits skewed join partitions and switches
-# joins at run time; wall-clock trip times are read in UTC.
+# small shuffle partitions towards 128 MB, splits skewed join partitions and
+# switches joins at run time; scans split files at 128 MB; wall-clock trip
+# times are read in UTC. Set spark.sql.shuffle.partitions high (about the
+# largest shuffle in bytes / 128 MB, and at least 2-3x the cluster's cores):
+# adaptive execution merges partitions that turn out small, and partitioned
+# writes use that many writers.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 * 1024 * 1024),
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
