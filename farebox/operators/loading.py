@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -196,7 +197,7 @@ def load_month_warehouse(
     are merged insert-only into a target partitioned by pickup date,
     created if absent.
     """
-    from farebox.sources.csv_files import declared_csv_schema, read_csv_lenient
+    from farebox.sources.csv_files import declared_csv_schema, numbered_lines, parse_lines, split_parsed
 
     svc = GREEN if service == "green" else YELLOW
     schema = declared_csv_schema(service, T.DecimalType(18, 2))
@@ -206,23 +207,30 @@ def load_month_warehouse(
         + [T.StructField(date_column, T.DateType())]
     )
     ensure_parquet_table(spark, target_path, target_schema, [date_column])
-    rows, rejected = read_csv_lenient(spark, file_path, schema)
-    # The quarantine is partitioned by file and a load replaces only its own
-    # file's partition, so rerunning a file does not repeat its bad lines.
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name")
-        .parquet(quarantine_path)
-    )
-    name = os.path.basename(file_path.rstrip("/"))
-    batch = (
-        fingerprint_route(rows)
-        .withColumn("filename", F.lit(name))
-        .withColumn(date_column, F.to_date(svc.pickup))
-        .select(*target_schema.names)
-    )
-    return merge_insert_only(spark, batch, target_path, partition_by=[date_column])
+    # The file is parsed once: the quarantine write and the merge both read
+    # the parsed lines, kept (memory, then disk) until the load ends.
+    parsed = parse_lines(numbered_lines(spark, file_path), schema)
+    parsed.rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows, rejected = split_parsed(parsed)
+        # The quarantine is partitioned by file and a load replaces only its
+        # own file's partition, so rerunning a file does not repeat its bad lines.
+        (
+            rejected.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name")
+            .parquet(quarantine_path)
+        )
+        name = os.path.basename(file_path.rstrip("/"))
+        batch = (
+            fingerprint_route(rows)
+            .withColumn("filename", F.lit(name))
+            .withColumn(date_column, F.to_date(svc.pickup))
+            .select(*target_schema.names)
+        )
+        return merge_insert_only(spark, batch, target_path, partition_by=[date_column])
+    finally:
+        parsed.rows.unpersist()
 
 
 # ------------------------------------------------ jobs over a folder of tables
