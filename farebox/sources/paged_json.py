@@ -111,11 +111,20 @@ class PagedJsonSource(DataSource):
         return PagedJsonReader(type(self).fetch, first, per_task)
 
 
-def read_paged_json(spark: SparkSession, fetch: Fetch, first_page: int = 1, pages_per_task: int = 8) -> DataFrame:
+def read_paged_json(
+    spark: SparkSession,
+    fetch: Fetch,
+    first_page: int = 1,
+    pages_per_task: int = 8,
+    landing_path: str | None = None,
+) -> DataFrame:
     """Rows ``(page, record)``: one per array element of every page up to the first empty one.
 
     ``fetch(page)`` returns the page body (a JSON array as text). Records
-    repeated on consecutive pages appear once per page.
+    repeated on consecutive pages appear once per page. With
+    ``landing_path`` (a new folder) the pages are fetched once and landed
+    there, and both the cut and the rows come from the landed copy;
+    otherwise the API is read once for the cut and again by the consumer.
     """
     source = type("BoundPagedJsonSource", (PagedJsonSource,), {"fetch": staticmethod(fetch)})
     spark.dataSource.register(source)
@@ -125,6 +134,9 @@ def read_paged_json(spark: SparkSession, fetch: Fetch, first_page: int = 1, page
         .option("pages_per_task", str(pages_per_task))
         .load()
     )
+    if landing_path is not None:
+        pages.write.mode("errorifexists").parquet(landing_path)
+        pages = spark.read.parquet(landing_path)
     # The page scan is listed once; its small set of empty-page markers
     # gives the cut (a single number brought to the driver).
     first_empty = pages.filter(F.col("record").isNull()).agg(F.min("page")).first()[0]

@@ -210,6 +210,8 @@ def test_paged_source_and_record_loader(spark, scratch):
     pages = read_paged_json(spark, make_fetch(PAGES), pages_per_task=1)
     got = sorted((r.page, json.loads(r.record)["vendor_name"]) for r in pages.collect())
     assert got == [(1, "KRT"), (1, "VXA"), (2, "VXA"), (2, "Ünïcode")]
+    landed = read_paged_json(spark, make_fetch(PAGES), pages_per_task=1, landing_path=os.path.join(scratch, "pages"))
+    assert sorted(map(tuple, landed.collect())) == sorted(map(tuple, pages.collect()))
     table = load_json_records(pages, os.path.join(scratch, "rides"))
     assert table.columns == ["vendor_name", "trip_pickup_date_time", "trip_dropoff_date_time", "fare_amt", "note"]
     types = dict(table.dtypes)
