@@ -254,9 +254,9 @@ def _exact_mean(c: str) -> Column:
 
 # ------------------------------------------------ jobs over a folder of tables
 #
-# Parameters of the jobs: the dates, months and zones the questions were
-# asked about, moved into the 2019-2021 span of the trip tables where the
-# original date lies outside it; zones are named by their IDs.
+# Parameters of the jobs: days and months inside the 2019-2021 span the trip
+# tables cover, and zones named by their IDs (zone names vary between
+# lookups, IDs do not).
 
 DISTANCE_RANGE = ("2019-10-01", "2019-10-31")
 TOP_ZONES_DAY = "2019-10-18"
