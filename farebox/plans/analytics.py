@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions.codes import id_to_int
 from farebox.functions.durations import whole_hours
 from farebox.operators.joins import bounded_broadcast
-from farebox.plans import core, marts
+from farebox.plans import core, marts, staging
 from farebox.sources import tables
 
 
@@ -197,6 +197,25 @@ def recent_trips(yellow: DataFrame, as_of: str | dt.date | None = None, days_bac
     return yellow.filter(F.col("tpep_pickup_datetime") >= _ntz(as_of_day - dt.timedelta(days=days_back)))
 
 
+def fhv_base_monthly_share(fhv_staged: DataFrame) -> DataFrame:
+    """Trips per dispatching base and pickup month, with the base's share of the month.
+
+    Base licences are compared trimmed and upper-cased ('b61234 ' is
+    'B61234'). Counts are partially aggregated per base before the shuffle,
+    so a base dispatching a large share of trips is combined map-side; the
+    monthly totals (one row per month) are joined back by broadcast.
+    """
+    month = F.trunc(F.to_date("pickup_datetime"), "month")
+    per_base = fhv_staged.groupBy(
+        month.alias("month"), F.upper(F.trim("dispatching_base_num")).alias("dispatching_base_num")
+    ).agg(F.count(F.lit(1)).alias("trips"))
+    totals = per_base.groupBy("month").agg(F.sum("trips").alias("_month_trips"))
+    joined = per_base.join(bounded_broadcast(totals), "month")
+    return joined.select(
+        "month", "dispatching_base_num", "trips", (F.col("trips") / F.col("_month_trips")).alias("share")
+    )
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -359,6 +378,10 @@ def nth_slowest_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nth_slowest_route(marts.fhv_traveltime_p90_job(spark, tables_dir), year, month, names, SLOW_ROUTE_N)
 
 
+def fhv_base_monthly_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fhv_base_monthly_share(staging.stage_fhv(tables.trips(spark, tables_dir, "fhv")))
+
+
 def monthly_zone_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_zone_revenue(core.build_fact_trips(spark, tables_dir))
 
@@ -488,3 +511,15 @@ SELECT pickup_zone AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS
 FROM ({core.FACT_TRIPS_SQL}) f
 GROUP BY 1, 2, 3
 """
+
+FHV_BASE_MONTHLY_SHARE_SQL = """
+WITH b AS (
+  SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month,
+         upper(trim(dispatching_base_num)) AS dispatching_base_num, count(*) AS trips
+  FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT month, dispatching_base_num, trips,
+       CAST(trips AS DOUBLE) / CAST(sum(trips) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM b
+"""

@@ -36,6 +36,7 @@ CASES = [
     (analytics.fare_percentiles_for_job, analytics.FARE_PERCENTILES_FOR_SQL),
     (analytics.nth_slowest_route_job, analytics.NTH_SLOWEST_ROUTE_SQL),
     (analytics.monthly_zone_revenue_job, analytics.MONTHLY_ZONE_REVENUE_SQL),
+    (analytics.fhv_base_monthly_share_job, analytics.FHV_BASE_MONTHLY_SHARE_SQL),
     (checks.payment_description_job, checks.PAYMENT_DESCRIPTION_SQL),
     (checks.surrogate_key_job, checks.SURROGATE_KEY_SQL),
     (checks.check_unique_job, checks.CHECK_UNIQUE_SQL),
