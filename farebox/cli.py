@@ -49,6 +49,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "nth_slowest_route": analytics.nth_slowest_route_job,
     "monthly_zone_revenue": analytics.monthly_zone_revenue_job,
     "fhv_base_monthly_share": analytics.fhv_base_monthly_share_job,
+    "hourly_pickup_profile": analytics.hourly_pickup_profile_job,
     "check_unique": checks.check_unique_job,
     "check_not_null": checks.check_not_null_job,
     "check_relationship": checks.check_relationship_job,

@@ -216,6 +216,24 @@ def fhv_base_monthly_share(fhv_staged: DataFrame) -> DataFrame:
     )
 
 
+def hourly_pickup_profile(fact: DataFrame) -> DataFrame:
+    """Trips, mean fare and mean distance per service, weekday and hour of pickup.
+
+    ``weekday`` runs from 0 (Monday) to 6 (Sunday). Means are exact decimal
+    sums divided by counts, so they do not depend on partitioning.
+    """
+    grouped = fact.groupBy(
+        "service_type",
+        F.weekday("pickup_datetime").alias("weekday"),
+        F.hour("pickup_datetime").alias("hour"),
+    )
+    return grouped.agg(
+        F.count(F.lit(1)).alias("trips"),
+        _exact_mean("fare_amount").alias("avg_fare"),
+        _exact_mean("trip_distance").alias("avg_distance"),
+    )
+
+
 # ---------------------------------------------------------------- marts
 
 
@@ -382,6 +400,10 @@ def fhv_base_monthly_share_job(spark: SparkSession, tables_dir: str) -> DataFram
     return fhv_base_monthly_share(staging.stage_fhv(tables.trips(spark, tables_dir, "fhv")))
 
 
+def hourly_pickup_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_pickup_profile(core.build_fact_trips(spark, tables_dir))
+
+
 def monthly_zone_revenue_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_zone_revenue(core.build_fact_trips(spark, tables_dir))
 
@@ -523,3 +545,12 @@ SELECT month, dispatching_base_num, trips,
        CAST(trips AS DOUBLE) / CAST(sum(trips) OVER (PARTITION BY month) AS DOUBLE) AS share
 FROM b
 """
+
+HOURLY_PICKUP_PROFILE_SQL = f"""
+SELECT service_type, CAST(isodow(pickup_datetime) - 1 AS INTEGER) AS weekday,
+  CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+  CASE WHEN count(fare_amount) > 0 THEN CAST(sum(fare_amount) AS DOUBLE) / count(fare_amount) END AS avg_fare,
+  CASE WHEN count(trip_distance) > 0 THEN CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) END AS avg_distance
+FROM ({core.FACT_TRIPS_SQL}) f
+GROUP BY 1, 2, 3
+"""

@@ -37,6 +37,7 @@ CASES = [
     (analytics.nth_slowest_route_job, analytics.NTH_SLOWEST_ROUTE_SQL),
     (analytics.monthly_zone_revenue_job, analytics.MONTHLY_ZONE_REVENUE_SQL),
     (analytics.fhv_base_monthly_share_job, analytics.FHV_BASE_MONTHLY_SHARE_SQL),
+    (analytics.hourly_pickup_profile_job, analytics.HOURLY_PICKUP_PROFILE_SQL),
     (checks.payment_description_job, checks.PAYMENT_DESCRIPTION_SQL),
     (checks.surrogate_key_job, checks.SURROGATE_KEY_SQL),
     (checks.check_unique_job, checks.CHECK_UNIQUE_SQL),
