@@ -152,3 +152,26 @@ def test_sessions_over_several_keys(spark):
     window = sorted(map(tuple, sessionize_window(df, key=["PULocationID", "vendor"]).collect()), key=str)
     assert batch == window
     assert sorted(r[-1] for r in batch) == [1, 1, 2]
+
+
+def test_closed_sessions_drop_rows_behind_the_watermark(spark, scratch):
+    topic, result, ck = (os.path.join(scratch, n) for n in ("topic", "sessions", "ck"))
+
+    def publish(first_offset, pickups):
+        values = [json.dumps({**TRIP, "PULocationID": 5, "lpep_pickup_datetime": p}) for p in pickups]
+        _messages(spark, values, first_offset).write.mode("append").parquet(topic)
+
+    def run():
+        stream = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(topic)
+        sinks.sessionize_closed(stream, result, ck, gap="30 minutes", watermark="1 hour").awaitTermination()
+
+    publish(0, ["2020-10-01 08:00:00", "2020-10-01 08:20:00"])
+    run()
+    # A session is emitted only once the watermark passes its end.
+    assert spark.read.parquet(result).count() == 0
+    publish(2, ["2020-10-01 12:00:00"])
+    run()
+    publish(3, ["2020-10-01 08:40:00", "2020-10-01 16:00:00"])  # the first is far behind the watermark
+    run()
+    got = sorted((str(r.session_start), r.trips) for r in spark.read.parquet(result).collect())
+    assert got == [("2020-10-01 08:00:00", 2), ("2020-10-01 12:00:00", 1)]
