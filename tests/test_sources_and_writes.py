@@ -223,3 +223,14 @@ def test_snake_case():
     assert snake_case("Trip_Pickup_DateTime") == "trip_pickup_date_time"
     assert snake_case("Start_Lon") == "start_lon"
     assert snake_case("vendor_name") == "vendor_name"
+
+
+def test_stray_pickup_lands_once_in_its_own_date(spark, scratch):
+    stray = GOOD.replace("2020-01-01 02:27:27", "2008-12-31 23:59:59", 1)
+    path = write_lines(os.path.join(scratch, "green_tripdata_2019-10.csv"), [HEADER, stray, QUOTED])
+    target, quarantine = os.path.join(scratch, "target"), os.path.join(scratch, "quarantine")
+    for _ in range(2):
+        out = loading.load_month_warehouse(spark, "green", path, target, quarantine)
+    assert out.count() == 2
+    assert os.path.isdir(os.path.join(target, "pickup_date=2008-12-31"))
+    assert out.filter(F.col("pickup_date") == F.lit(dt.date(2008, 12, 31))).count() == 1
