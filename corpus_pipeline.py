@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.llm.decontamination import drop_leaks
 from farebox.llm.line_spread import remove_boilerplate
@@ -26,7 +27,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take boilerplate lines out of the texts; all documents stay."""
-    return remove_boilerplate(docs).select(*(f"`{c}`" for c in docs.columns))
+    cleaned = remove_boilerplate(docs).withColumn("n_chars", F.char_length("text").cast("long"))
+    return cleaned.select(*(f"`{c}`" for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
