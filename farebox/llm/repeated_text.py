@@ -121,11 +121,26 @@ def _part_cuts(distinct: np.ndarray, step: int, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(distinct, edges), [len(distinct)]])
 
 
+def _pack(names: np.ndarray) -> bytes:
+    """Sorted names as differences, in as few bytes each as the largest needs."""
+    steps = np.diff(names, prepend=np.uint64(0)).astype("<u8")
+    first, rest = steps[:1], steps[1:]
+    width = (int(rest.max()).bit_length() + 7) // 8 if len(rest) else 0
+    return bytes([width]) + first.tobytes() + np.ascontiguousarray(rest.view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    width, first = packed[0], np.frombuffer(packed, "<u8", 1, 1)
+    n = (len(packed) - 9) // width if width else 0
+    rest = np.zeros((n, 8), np.uint8)
+    rest[:, :width] = np.frombuffer(packed, np.uint8, offset=9).reshape(n, width)
+    return np.cumsum(np.concatenate([first, rest.view("<u8").ravel()]), dtype=np.uint64)
+
+
 def _send(block: int, names: np.ndarray, step: int, parts: int) -> list[tuple]:
     distinct = np.unique(names)
     cuts = _part_cuts(distinct, step, parts)
-    kind = np.uint32 if step == 1 else np.uint64
-    return [(block, part, step, distinct[a:b].astype(kind).tobytes()) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    return [(block, part, step, _pack(distinct[a:b])) for part, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
 
 
 def _repeated(names: np.ndarray, answers: dict[int, bytes], step: int, parts: int) -> np.ndarray:
@@ -163,8 +178,7 @@ def remove_repeats(docs: DataFrame, parts: int | None = None) -> DataFrame:
         done = [(r["block"], r["part"], 0, r["content"]) for r in rows]
         waiting = sent.filter(pa.array(step > 0))
         if len(waiting):
-            kind = np.uint32 if waiting.column("step")[0].as_py() == 1 else np.uint64
-            arrays = [np.frombuffer(x.as_buffer(), kind) for x in waiting.column("content")]
+            arrays = [_unpack(x.as_py()) for x in waiting.column("content")]
             names = np.concatenate(arrays)
             order = np.argsort(names)
             equal = names[order[1:]] == names[order[:-1]]
