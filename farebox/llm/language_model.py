@@ -1,9 +1,11 @@
 """Score documents by cross-entropy difference (Moore and Lewis, 2010).
 
-Two bigram models are counted over one vocabulary: a target model over chosen
-documents and a background model over all. Both predict a word from the one
-before it among all words ever seen there, with one added to each count:
-p(w | v) = (count(v, w) + 1) / (count(v) + followers(v)). A document's score is
+Two models are counted over one vocabulary: a target model over chosen
+documents and a background model over all. Each word's loss is the mean of two:
+as the follower of the word before it, among all words ever seen there, where
+p(w | v) = (count(v, w) + 1) / (count(v) + followers(v)), and by itself, where
+p(v) is in proportion to count(v) + 1. The last word of a text, which nothing
+follows, counts by the first alone. A document's score is
 its mean loss under the target model minus that under the background model, so
 low scores read like the target. A document's own occurrence is left out of the
 counts that judge it.
@@ -16,22 +18,25 @@ the same order.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.ngram_join import _HASHES
+from farebox.llm.storage import materialize
 
-TEXT_START = 1
 HIGH = np.uint64(0xFFFFFFFF00000000)
+START = np.uint64(1 << 40)  # stands before the first word
 
 
 def _bigrams(text: str | None) -> np.ndarray:
     """A key per word: the previous word's hash above, its own below."""
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()
     hashes = np.fromiter(map(_HASHES.__getitem__, words), np.uint64, len(words))
-    before = np.concatenate([np.array([TEXT_START << 40], np.uint64), hashes[:-1]])[: len(hashes)]
+    before = np.concatenate([np.array([START]), hashes[:-1]])[: len(hashes)]
     return (before & HIGH) | (hashes >> np.uint64(32))
 
 
@@ -95,7 +100,10 @@ def score_documents(docs: DataFrame, target: DataFrame, parts: int | None = None
         outside = np.log(target_seen + followers) - np.log(target_counts + 1) - loss
         own = np.maximum(target_counts, 1)
         inside = np.log(np.maximum(target_seen, 1) - 1 + followers) - np.log(own) - loss
-        answers = np.stack([outside, inside], axis=1).astype(np.float16)[places]
+        word = contexts != START
+        outside += np.where(word, np.log(seen) - np.log(target_seen + 1), 0)
+        inside += np.where(word, np.log(seen) - np.log(np.maximum(target_seen, 1)), 0)
+        answers = np.stack([outside / 2, inside / 2], axis=1).astype(np.float16)[places]
         cuts = np.cumsum(lengths)[:-1]
         return pa.table(
             [sent.column("block"), sent.column("part"), pa.array([a.tobytes() for a in np.split(answers, cuts)], pa.binary())],
@@ -124,13 +132,13 @@ def score_documents(docs: DataFrame, target: DataFrame, parts: int | None = None
     )
     answers = counted.groupBy("part").applyInArrow(add_up, "block int, part int, differences binary")
     scored = texts.cogroup(answers.groupBy("block")).applyInArrow(score, "doc_id long, n_words long, outside double, inside double")
-    joined = scored.join(chosen, F.col("doc_id") == F.col("target_id"), "left")
-    return joined.select(
-        "doc_id",
-        "n_words",
-        F.when(F.col("target_id").isNull(), F.col("outside")).otherwise(F.col("inside")).alias("target_loss_difference"),
-        F.col("target_id").isNotNull().alias("in_target"),
-    )
+    joined = materialize(scored.join(chosen, F.col("doc_id") == F.col("target_id"), "left"), "losses")
+    inside = F.col("target_id").isNotNull()
+    # How much smaller the target is shifts what words by themselves lose.
+    n = joined.agg(F.sum("n_words").alias("all"), F.sum(F.when(inside, F.col("n_words"))).alias("target")).first()
+    shift = (math.log((n["target"] or 0) + 1) - math.log((n["all"] or 0) + 1)) / 2
+    difference = F.when(inside, F.col("inside")).otherwise(F.col("outside")) + shift
+    return joined.select("doc_id", "n_words", difference.alias("target_loss_difference"), inside.alias("in_target"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
