@@ -4,16 +4,17 @@
    once, and one document stands for each.
 2. The hash range is cut into groups, a few more than two linked sets can
    differ in. Linked sets therefore agree in one whole group at least, and
-   meet where its content is the key. Documents that meet, directly or through
-   others, form a cell, and no link leaves a cell.
-3. Inside a cell, each set is a point whose coordinates count its n-grams per
-   group. An R-tree over the points bounds every overlap by the sum of the
-   smaller coordinates, and only pairs that the bound lets through are compared.
-   Documents already connected aren't compared again, so thousands of near
-   copies cost about one comparison each.
-
-A cell of more than ``BLOCK`` documents is split into blocks, and each pair of
-blocks is worked on by itself.
+   meet where its content is the key.
+3. Each set is a point whose coordinates count its n-grams per group. Where sets
+   meet, an R-tree over the points bounds their overlaps by the sum of the
+   smaller coordinates. Sets that may link, directly or through others, form a
+   cell, and no link leaves a cell.
+4. Inside a cell the sets themselves are compared, again in the order of the
+   tree's bounds. Documents already connected aren't compared again, so
+   thousands of near copies cost about one comparison each.
+
+Where more than ``BLOCK`` documents meet they are split into blocks, and each
+pair of blocks is worked on by itself.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.graphs import components
@@ -149,11 +150,30 @@ class CountTree:
         return self.order[found[np.argsort(-shared[good], kind="stable")]]
 
 
+def count_vector(hashes: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes lie in each of ``COORDINATES`` equal ranges."""
+    return np.diff(np.concatenate([[0], np.searchsorted(hashes, _range_edges(COORDINATES)), [len(hashes)]])).astype("<u4")
+
+
+def may_link(points: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Enough pairs to connect all points whose bounds allow a link."""
+    sizes = points.sum(axis=1)
+    tree = CountTree(points, sizes)
+    group = np.arange(len(points))
+    pairs = []
+    for i in range(len(points)):
+        near = tree.search(points[i], int(sizes[i]), percent)
+        near = near[group[near] != group[i]]
+        others, first = np.unique(group[near], return_index=True)
+        pairs += [(i, int(near[k])) for k in first]
+        group[np.isin(group, others)] = group[i]
+    return pairs
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Enough links between the sets to connect all that are connected."""
-    edges = _range_edges(COORDINATES)
     sizes = np.array([len(s) for s in sets], np.int64)
-    points = np.array([np.diff(np.concatenate([[0], np.searchsorted(s, edges), [len(s)]])) for s in sets], np.int32)
+    points = np.array([count_vector(s) for s in sets], np.int64)
     tree = CountTree(points, sizes)
     group = np.arange(len(sets))
     links = []
@@ -191,6 +211,20 @@ def units(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _in_blocks(places: DataFrame) -> DataFrame:
+    """doc_id and unit, for documents that meet at a ``place`` with so many ``members``.
+
+    A document of a large place goes to every pair of blocks with its own.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    pairs = F.transform(
+        F.filter(F.sequence(F.lit(0), blocks - 1), lambda b: b != own), lambda b: F.concat_ws("-", F.least(b, own), F.greatest(b, own))
+    )
+    pair = F.explode(F.when(blocks == 1, F.array(F.lit(""))).otherwise(pairs)).alias("pair")
+    return places.select("doc_id", "place", pair).select("doc_id", F.xxhash64("place", "pair").alias("unit"))
+
+
 def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles and component_id for each row of ``docs`` (doc_id, text).
 
@@ -205,43 +239,55 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             rows = []
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py(), words)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), meeting_keys(hashes, percent)))
-            sizes, digests, keys = zip(*rows) if rows else ((), (), ())
+                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), count_vector(hashes).tobytes(), meeting_keys(hashes, percent)))
+            sizes, digests, points, keys = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "digest", "keys"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(points, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "digest", "point", "keys"],
             )
 
+    def compare_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in units(batches, "unit"):
+            points = np.frombuffer(b"".join(unit.column("point").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64)
+            yield pairs_of(unit, may_link(points, percent))
+
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches, "unit"):
-            ids = unit.column("doc_id").to_numpy()
-            links = link_sets([shingle_hashes(t.as_py(), words) for t in unit.column("text")], percent)
-            pairs = np.array(links, np.int64).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
+            yield pairs_of(unit, link_sets([shingle_hashes(t.as_py(), words) for t in unit.column("text")], percent))
+
+    def pairs_of(unit: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
+        ids = unit.column("doc_id").to_numpy()
+        pairs = np.array(links, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    sets = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, keys array<long>"), "shingle-sets")
+    sets = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, point binary, keys array<long>"), "shingle-sets")
     filled = sets.where("n_shingles > 0 AND doc_id IS NOT NULL")
     first = materialize(filled.groupBy("digest").agg(F.min("doc_id").alias("first_id")), "distinct-sets")
 
-    keys = filled.join(first.withColumnRenamed("first_id", "doc_id"), ["digest", "doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    cells = components(keys.join(shared, "key").select("hub", "doc_id"))
-    sizes = cells.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    # A document of a large cell goes to every pair of blocks with its own.
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    pairs = F.when(F.col("blocks") == 1, F.array(F.lit("")))
-    pairs = pairs.otherwise(
-        F.transform(
-            F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda b: b != own),
-            lambda b: F.concat_ws("-", F.least(b, own), F.greatest(b, own)),
-        )
+    distinct = filled.join(first.withColumnRenamed("first_id", "doc_id"), ["digest", "doc_id"], "left_semi")
+    at_key = Window.partitionBy("key")
+    members = [F.min("doc_id").over(at_key), F.max("doc_id").over(at_key), F.count("*").over(at_key), F.sum(F.xxhash64("doc_id") / 2**20).over(at_key)]
+    meetings = (
+        distinct.select("doc_id", F.explode("keys").alias("key"))
+        .select("doc_id", *(m.alias(name) for m, name in zip(members, ("low", "high", "members", "sum"))))
+        .where("low < high")
+        # Keys at which the same documents meet are one place.
+        .select("doc_id", "members", F.xxhash64("low", "high", "members", F.floor("sum")).alias("place"))
+        .distinct()
+    )
+    near = (
+        _in_blocks(meetings)
+        .join(distinct.select("doc_id", "point").dropDuplicates(["doc_id"]), "doc_id")
+        .repartition("unit")
+        .sortWithinPartitions("unit")
+        .mapInArrow(compare_points, "a long, b long")
     )
-    places = cells.join(sizes, "component").select(F.col("node").alias("doc_id"), F.explode(pairs).alias("pair"), "component")
-    places = places.select("doc_id", F.xxhash64("component", "pair").alias("unit"))
-    # Rows that repeat a doc_id may differ in text; the one that stands for its set is compared.
+    cells = materialize(components(near).select(F.col("node").alias("doc_id"), F.col("component").alias("place")), "cells")
+    places = cells.join(cells.groupBy("place").agg(F.count("*").alias("members")), "place")
+    # Rows that repeat a doc_id may differ in text; each is compared.
     links = (
-        texts.join(places.hint("shuffle_hash"), "doc_id")
+        texts.join(materialize(_in_blocks(places), "cell-blocks"), "doc_id")
         .repartition("unit")
         .sortWithinPartitions("unit")
         .mapInArrow(link, "a long, b long")
@@ -257,9 +303,13 @@ def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCE
 
     Of repeated rows one stays. Documents without words stay all.
     """
-    found = link_documents(docs, words, percent)
-    kept = found.where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    found = materialize(link_documents(docs, words, percent).select("doc_id", "component_id"), "groups")
+    # Few documents go, so their ids are what the texts are joined with.
+    copies = materialize(found.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct(), "copies")
+    repeated = materialize(found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated-ids")
+    kept = docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
+    same = F.col("doc_id").eqNullSafe(F.col("_id"))
+    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
