@@ -32,7 +32,8 @@ from farebox.llm.storage import materialize
 
 WORDS = 5
 PERCENT = 80
-COORDINATES = 64
+COORDINATES = 256
+FULL = 255  # a coordinate of so many n-grams or more bounds nothing
 BLOCK = 2048
 LEAF = 32
 SPARE_GROUPS = 3
@@ -128,11 +129,16 @@ class CountTree:
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.argsort(sizes, kind="stable")
-        self.points, self.sizes = points[self.order], sizes[self.order]
+        self.points, self.sizes = self.bounds(points[self.order]), sizes[self.order]
         starts = np.arange(0, len(sizes), LEAF)
         self.tops = np.maximum.reduceat(self.points, starts)
         self.largest = np.maximum.reduceat(self.sizes, starts)
 
+    @staticmethod
+    def bounds(points: np.ndarray) -> np.ndarray:
+        """What each coordinate allows to be shared at most."""
+        return np.where(points == FULL, np.int32(1 << 22), points).astype(np.int32)
+
     def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
         """Points that may overlap by ``percent``, those with the highest bound first."""
 
@@ -151,18 +157,18 @@ class CountTree:
 
 
 def count_vector(hashes: np.ndarray) -> np.ndarray:
-    """How many of a set's hashes lie in each of ``COORDINATES`` equal ranges."""
-    return np.diff(np.concatenate([[0], np.searchsorted(hashes, _range_edges(COORDINATES)), [len(hashes)]])).astype("<u4")
+    """How many of a set's hashes lie in each of ``COORDINATES`` equal ranges, up to ``FULL``."""
+    counts = np.diff(np.concatenate([[0], np.searchsorted(hashes, _range_edges(COORDINATES)), [len(hashes)]]))
+    return np.minimum(counts, FULL).astype(np.uint8)
 
 
-def may_link(points: np.ndarray, percent: int) -> list[tuple[int, int]]:
+def may_link(points: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Enough pairs to connect all points whose bounds allow a link."""
-    sizes = points.sum(axis=1)
     tree = CountTree(points, sizes)
     group = np.arange(len(points))
     pairs = []
     for i in range(len(points)):
-        near = tree.search(points[i], int(sizes[i]), percent)
+        near = tree.search(tree.bounds(points[i]), int(sizes[i]), percent)
         near = near[group[near] != group[i]]
         others, first = np.unique(group[near], return_index=True)
         pairs += [(i, int(near[k])) for k in first]
@@ -173,12 +179,12 @@ def may_link(points: np.ndarray, percent: int) -> list[tuple[int, int]]:
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Enough links between the sets to connect all that are connected."""
     sizes = np.array([len(s) for s in sets], np.int64)
-    points = np.array([count_vector(s) for s in sets], np.int64)
+    points = np.array([count_vector(s) for s in sets])
     tree = CountTree(points, sizes)
     group = np.arange(len(sets))
     links = []
     for i, own in enumerate(sets):
-        near = tree.search(points[i], len(own), percent)
+        near = tree.search(tree.bounds(points[i]), len(own), percent)
         near = near[group[near] != group[i]]
         while len(near):
             other = near[0]
@@ -248,8 +254,8 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 
     def compare_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches, "unit"):
-            points = np.frombuffer(b"".join(unit.column("point").to_pylist()), "<u4").reshape(-1, COORDINATES).astype(np.int64)
-            yield pairs_of(unit, may_link(points, percent))
+            points = np.frombuffer(b"".join(unit.column("point").to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            yield pairs_of(unit, may_link(points, unit.column("n_shingles").to_numpy(), percent))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for unit in units(batches, "unit"):
@@ -278,7 +284,7 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     near = (
         _in_blocks(meetings)
-        .join(distinct.select("doc_id", "point").dropDuplicates(["doc_id"]), "doc_id")
+        .join(distinct.select("doc_id", "n_shingles", "point").dropDuplicates(["doc_id"]), "doc_id")
         .repartition("unit")
         .sortWithinPartitions("unit")
         .mapInArrow(compare_points, "a long, b long")

@@ -180,9 +180,12 @@ def judge(features: DataFrame, cutoffs: DataFrame, stratum: str = "lang") -> Dat
 
 def filter_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass the rules, with their own columns unchanged."""
-    packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), "doc_id", "lang", "text")
-    scored = materialize(with_quality_features(packed).drop("text"), "quality")
-    return judge(scored, certified_cutoffs(scored, labels)).where("kept").select("doc.*")
+    text_hash = F.xxhash64("text")
+    features = with_quality_features(docs.select("doc_id", "lang", "text", text_hash.alias("_hash"))).drop("text")
+    scored = materialize(features, "quality")
+    # Few documents are rejected, so their ids are what the texts are joined with.
+    rejected = judge(scored, certified_cutoffs(scored, labels)).where("NOT kept").select(F.col("doc_id").alias("_id"), "_hash").distinct()
+    return docs.join(materialize(rejected, "rejected"), F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
