@@ -37,7 +37,7 @@ def id_to_int(c: str | Column) -> Column:
     ``' 7'`` gives 7; ``'12.0'``, ``''``, ``'x'`` and NULL give NULL, and so
     does a number too large for a bigint.
     """
-    trimmed = F.trim(_col(c))
+    trimmed = F.btrim(_col(c), F.lit(" \t\n\x0b\f\r"))
     return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
 
 

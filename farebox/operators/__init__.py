@@ -1 +1 @@
-"""Operators over trip DataFrames: loading, writes, joins and quality checks."""
+"""Operators over trip DataFrames: loading, writes and quality checks."""

@@ -85,7 +85,7 @@ def new_rows(batch: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     Only the target's key column is read. Copies inside the batch are all
     kept. Adaptive execution splits a skewed key partition of the anti-join.
     """
-    return batch.join(target.select(key).distinct(), key, "left_anti")
+    return batch.join(target.select(key), key, "left_anti")
 
 
 def merge_insert_only(

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.codes import as_text
-from farebox.operators.joins import bounded_broadcast
 
 SEVERITIES = ("warn", "error")
 
@@ -46,7 +45,7 @@ def check_relationship(df: DataFrame, column: str, parent: DataFrame, key: str)
     """
     per_value = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n_records"))
     keys = parent.select(F.col(key).alias("_parent_key")).filter(F.col("_parent_key").isNotNull()).distinct()
-    orphans = per_value.join(bounded_broadcast(keys), per_value[column] == F.col("_parent_key"), "left_anti")
+    orphans = per_value.join(keys, per_value[column] == F.col("_parent_key"), "left_anti")
     return orphans.select(_text(df, column).alias("child_value"), "n_records")
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from farebox.functions.codes import id_to_int
 from farebox.functions.durations import whole_hours
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans import core, marts, staging
 from farebox.sources import tables
 
@@ -44,7 +43,7 @@ def in_month(c: str | Column, month: str) -> Column:
 
 
 def _zone_names(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones.select(F.col("locationid").cast("bigint").alias("_zid"), F.col("zone")))
+    return zones.select(F.col("locationid").cast("bigint").alias("_zid"), F.col("zone"))
 
 
 # ---------------------------------------------------------------- green trips
@@ -203,14 +202,14 @@ def fhv_base_monthly_share(fhv_staged: DataFrame) -> DataFrame:
     Base licences are compared trimmed and upper-cased ('b61234 ' is
     'B61234'). Counts are partially aggregated per base before the shuffle,
     so a base dispatching a large share of trips is combined map-side; the
-    monthly totals (one row per month) are joined back by broadcast.
+    monthly totals (one row per month) are joined back.
     """
     month = F.trunc(F.to_date("pickup_datetime"), "month")
     per_base = fhv_staged.groupBy(
         month.alias("month"), F.upper(F.trim("dispatching_base_num")).alias("dispatching_base_num")
     ).agg(F.count(F.lit(1)).alias("trips"))
     totals = per_base.groupBy("month").agg(F.sum("trips").alias("_month_trips"))
-    joined = per_base.join(bounded_broadcast(totals), "month")
+    joined = per_base.join(totals, "month")
     return joined.select(
         "month", "dispatching_base_num", "trips", (F.col("trips") / F.col("_month_trips")).alias("share")
     )
@@ -262,24 +261,30 @@ def nth_slowest_route(p90: DataFrame, year: int, month: int, pickup_zones: list[
 
 
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
-    """Monthly revenue per pickup zone and service.
+    """What each pickup zone earns per month, and how that compares with all zones.
 
-    One row per (pickup_zone, month of pickup, service_type): each charge
-    summed exactly, the trip count, and mean passengers and distance.
+    A row per month and zone ID (zone names repeat): trips and revenue of
+    both services together, revenue per service, the revenue of a mean trip
+    and the zone's share of the month's revenue. Shares are NULL in a month
+    whose revenue isn't positive.
     """
-    month = F.trunc(F.to_date("pickup_datetime"), "month")
-    return fact.groupBy(F.col("pickup_zone").alias("revenue_zone"), month.alias("revenue_month"), "service_type").agg(
-        F.sum("fare_amount").alias("revenue_monthly_fare"),
-        F.sum("extra").alias("revenue_monthly_extra"),
-        F.sum("mta_tax").alias("revenue_monthly_mta_tax"),
-        F.sum("tip_amount").alias("revenue_monthly_tip_amount"),
-        F.sum("tolls_amount").alias("revenue_monthly_tolls_amount"),
-        F.sum("ehail_fee").alias("revenue_monthly_ehail_fee"),
-        F.sum("improvement_surcharge").alias("revenue_monthly_improvement_surcharge"),
-        F.sum("total_amount").alias("revenue_monthly_total_amount"),
-        F.count(F.lit(1)).alias("total_monthly_trips"),
-        _exact_mean("passenger_count").alias("avg_monthly_passenger_count"),
-        _exact_mean("trip_distance").alias("avg_monthly_trip_distance"),
+    earned = F.col("total_amount")
+    zones = fact.groupBy(
+        F.trunc(F.to_date("pickup_datetime"), "month").alias("month"), F.col("pickup_locationid").alias("zone_id")
+    ).agg(
+        F.max("pickup_zone").alias("zone"),
+        F.count(F.lit(1)).alias("trips"),
+        F.sum(earned).alias("revenue"),
+        *(
+            F.coalesce(F.sum(F.when(F.col("service_type") == service, earned)), F.lit(0)).cast("decimal(28,2)").alias(f"{service.lower()}_revenue")
+            for service in ("Green", "Yellow")
+        ),
+        _exact_mean("total_amount").alias("revenue_per_trip"),
+    )
+    whole = F.sum("revenue").over(Window.partitionBy("month")).cast("double")
+    return zones.select(
+        "month", "zone_id", "zone", "trips", F.col("revenue").cast("decimal(28,2)").alias("revenue"), "green_revenue", "yellow_revenue",
+        "revenue_per_trip", F.when(whole > 0, F.col("revenue").cast("double") / whole).alias("share_of_month"),
     )
 
 
@@ -383,17 +388,27 @@ def recent_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def revenue_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return revenue_report(marts.quarterly_revenue_job(spark, tables_dir), REPORT_YEARS)
+    """Growth needs the year before each reported one; no other trips are read."""
+    needed = sorted({y for year in REPORT_YEARS for y in (year - 1, year)})
+    picked = F.lit(False)
+    for year in needed:
+        picked = picked | on_days("pickup_datetime", f"{year}-01-01", f"{year}-12-31")
+    span = on_days("pickup_datetime", f"{needed[0]}-01-01", f"{needed[-1]}-12-31")
+    fact = core.build_fact_trips(spark, tables_dir).filter(span & picked)
+    return revenue_report(marts.quarterly_revenue(fact), REPORT_YEARS)
 
 
 def fare_percentiles_for_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fare_percentiles_for(marts.monthly_fare_percentiles_job(spark, tables_dir), *PERCENTILE_MONTH)
+    year, month = PERCENTILE_MONTH
+    fact = core.build_fact_trips(spark, tables_dir).filter(in_month("pickup_datetime", f"{year}-{month:02}"))
+    return fare_percentiles_for(marts.monthly_fare_percentiles(fact), year, month)
 
 
 def nth_slowest_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = [zone_name_of(spark, tables_dir, i) for i in SLOW_ROUTE_ZONE_IDS]
     year, month = SLOW_ROUTE_MONTH
-    return nth_slowest_route(marts.fhv_traveltime_p90_job(spark, tables_dir), year, month, names, SLOW_ROUTE_N)
+    trips = core.build_dim_fhv_trips(spark, tables_dir).filter(in_month("pickup_datetime", f"{year}-{month:02}"))
+    return nth_slowest_route(marts.fhv_traveltime_p90(trips), year, month, names, SLOW_ROUTE_N)
 
 
 def fhv_base_monthly_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -520,18 +535,17 @@ SELECT pickup_zone, dropoff_zone, pct90, CAST(rn AS INTEGER) AS rn FROM ranked W
 """
 
 MONTHLY_ZONE_REVENUE_SQL = f"""
-SELECT pickup_zone AS revenue_zone, CAST(date_trunc('month', pickup_datetime) AS DATE) AS revenue_month,
-  service_type,
-  sum(fare_amount) AS revenue_monthly_fare, sum(extra) AS revenue_monthly_extra,
-  sum(mta_tax) AS revenue_monthly_mta_tax, sum(tip_amount) AS revenue_monthly_tip_amount,
-  sum(tolls_amount) AS revenue_monthly_tolls_amount, sum(ehail_fee) AS revenue_monthly_ehail_fee,
-  sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
-  sum(total_amount) AS revenue_monthly_total_amount,
-  count(*) AS total_monthly_trips,
-  CASE WHEN count(passenger_count) > 0 THEN CAST(sum(passenger_count) AS DOUBLE) / count(passenger_count) END AS avg_monthly_passenger_count,
-  CASE WHEN count(trip_distance) > 0 THEN CAST(sum(trip_distance) AS DOUBLE) / count(trip_distance) END AS avg_monthly_trip_distance
-FROM ({core.FACT_TRIPS_SQL}) f
-GROUP BY 1, 2, 3
+WITH z AS (
+  SELECT CAST(date_trunc('month', pickup_datetime) AS DATE) AS month, pickup_locationid AS zone_id,
+         max(pickup_zone) AS zone, count(*) AS trips, sum(total_amount) AS revenue,
+         coalesce(sum(total_amount) FILTER (WHERE service_type = 'Green'), 0) AS green_revenue,
+         coalesce(sum(total_amount) FILTER (WHERE service_type = 'Yellow'), 0) AS yellow_revenue,
+         CAST(sum(total_amount) AS DOUBLE) / count(total_amount) AS revenue_per_trip
+  FROM ({core.FACT_TRIPS_SQL}) f
+  GROUP BY 1, 2
+), m AS (SELECT month, CAST(sum(revenue) AS DOUBLE) AS whole FROM z GROUP BY 1)
+SELECT z.*, CASE WHEN whole > 0 THEN CAST(revenue AS DOUBLE) / whole END AS share_of_month
+FROM z JOIN m ON z.month IS NOT DISTINCT FROM m.month
 """
 
 FHV_BASE_MONTHLY_SHARE_SQL = """

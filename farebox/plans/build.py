@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quality import Check
 from farebox.plans import core, marts, staging
 from farebox.sources import tables
@@ -82,7 +81,7 @@ def staging_test_report(model: str, staged: DataFrame, zones: DataFrame) -> Data
         ).alias("p")
     ).select("p.c", "p.v")
     counts = pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    keys = bounded_broadcast(zones.select(F.col("locationid").cast("string").alias("_key")).distinct())
+    keys = zones.select(F.col("locationid").cast("string").alias("_key")).distinct()
     is_id = F.col("c").isin("pickup_locationid", "dropoff_locationid")
     marked = counts.join(keys, is_id & (F.col("v") == F.col("_key")), "left")
     orphan = F.col("v").isNotNull() & F.col("_key").isNull()

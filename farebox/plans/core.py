@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
 from farebox.plans import staging
 from farebox.sources import tables
 
@@ -40,7 +39,7 @@ def known_zones(zones_dim: DataFrame) -> DataFrame:
     row count is proven small.
     """
     known = zones_dim.filter(F.col("borough") != "Unknown").select("locationid", "borough", "zone")
-    return bounded_broadcast(known)
+    return known
 
 
 def _enrich(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:

@@ -21,6 +21,8 @@ RECOMMENDED_CONF = {
     # Lets adaptive execution coalesce partitions of persisted frames too
     # (the model build persists its staging models).
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Shrinks a hot key's events to sessions before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),

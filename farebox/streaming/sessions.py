@@ -23,7 +23,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.durations import utc_instant
-from farebox.operators.joins import bounded_broadcast
 
 Keys = str | Sequence[str]
 
@@ -124,9 +123,7 @@ def sessionize_batch(
     first_starts = (F.col("_prev_last").isNull() | (F.col("_first") - F.col("_prev_last") > g_micros)).cast("int")
     buckets = buckets.withColumn("_bucket_starts", F.col("_inner_starts") + first_starts)
     buckets = buckets.withColumn("_starts_before", F.coalesce(F.sum("_bucket_starts").over(before), F.lit(0)))
-    carry = bounded_broadcast(
-        buckets.select(F.col("_k").alias("_ck"), F.col("_b").alias("_cb"), "_prev_last", "_starts_before")
-    )
+    carry = buckets.select(F.col("_k").alias("_ck"), F.col("_b").alias("_cb"), "_prev_last", "_starts_before")
 
     joined = events.join(carry, F.col("_k").eqNullSafe(F.col("_ck")) & (F.col("_b") == F.col("_cb")))
     first_in_bucket_starts = (F.col("_prev_last").isNull() | (F.col("_t") - F.col("_prev_last") > g_micros)).cast("int")

@@ -261,3 +261,27 @@ def test_first_file_rows_keep_only_the_earliest_file(spark):
     )
     got = sorted(r["v"] for r in loading.first_file_rows(batch).collect())
     assert got == [1, 4, 5, 6]
+
+
+def test_ids_are_trimmed_of_all_white_space(spark):
+    df = spark.createDataFrame([("\t7\n",), (" 8 ",), ("\r\x0b9",), ("1 2",)], "v string")
+    assert [r[0] for r in df.select(id_to_int("v")).collect()] == [7, 8, 9, None]
+
+
+def test_largest_tip_names_its_dropoff_zone(spark):
+    zones = spark.createDataFrame([(7, "Queens", "Astoria", "Boro Zone"), (9, "Queens", "Corona", "Boro Zone")], "locationid long, borough string, zone string, service_zone string")
+    day = TS(2019, 10, 3, 12)
+    rows = [("7", "7", day, 5.0), ("7", "9", day, 8.5), ("9", "7", day, 90.0), ("7", "9", TS(2019, 11, 1), 70.0)]
+    green = trips(spark, "green", [{"PULocationID": p, "DOLocationID": d, "lpep_pickup_datetime": t, "tip_amount": tip} for p, d, t, tip in rows])
+    found = analytics.largest_tip(green, zones, "Astoria", "2019-10").collect()
+    assert [tuple(r) for r in found] == [("Astoria", 8.5, "Corona")]
+
+
+def test_zones_that_share_a_name_earn_apart(spark):
+    rows = [(1, "Corona", "Green", 10), (2, "Corona", "Yellow", 20), (2, "Corona", "Green", 10)]
+    fact = spark.createDataFrame(
+        [(z, name, s, TS(2020, 1, 5), Decimal(a)) for z, name, s, a in rows],
+        "pickup_locationid long, pickup_zone string, service_type string, pickup_datetime timestamp_ntz, total_amount decimal(18,2)",
+    )
+    found = {r.zone_id: (r.trips, r.revenue, r.green_revenue, r.yellow_revenue, r.share_of_month) for r in analytics.monthly_zone_revenue(fact).collect()}
+    assert found == {1: (1, 10, 10, 0, 0.25), 2: (2, 30, 10, 20, 0.75)}

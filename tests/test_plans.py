@@ -75,3 +75,11 @@ def test_staging_tests_read_each_model_once(spark, small_dir):
 def test_staged_model_limit_is_optional(spark, small_dir):
     text = plan_text(staging.stage_green_job(spark, small_dir))
     assert "GlobalLimit" not in text and "CollectLimit" not in text
+
+
+def test_one_month_reads_only_its_trips(spark, small_dir):
+    text = plan_text(analytics.fare_percentiles_for_job(spark, small_dir))
+    for column in ("lpep_pickup_datetime", "tpep_pickup_datetime"):
+        assert f"GreaterThanOrEqual({column},2020-04-01" in text and f"LessThan({column},2020-05-01" in text
+    assert "GreaterThanOrEqual(pickup_datetime,2019-11-01" in plan_text(analytics.nth_slowest_route_job(spark, small_dir))
+    assert "GreaterThanOrEqual(lpep_pickup_datetime,2018-01-01" in plan_text(analytics.revenue_report_job(spark, small_dir))

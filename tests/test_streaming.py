@@ -175,3 +175,11 @@ def test_closed_sessions_drop_rows_behind_the_watermark(spark, scratch):
     run()
     got = sorted((str(r.session_start), r.trips) for r in spark.read.parquet(result).collect())
     assert got == [("2020-10-01 08:00:00", 2), ("2020-10-01 12:00:00", 1)]
+
+
+def test_values_of_unexpected_types_still_decode(spark):
+    text = '{"PULocationID": "238", "DOLocationID": 75.0, "passenger_count": "1.0", "trip_distance": "x", "tip_amount": 2}'
+    good, bad = decode_trips(_messages(spark, [text]))
+    row = good.first()
+    assert (row.PULocationID, row.DOLocationID, row.passenger_count, row.trip_distance, row.tip_amount) == (238, 75, 1, None, 2.0)
+    assert bad.count() == 0
