@@ -74,10 +74,11 @@ def write_archive(pages: DataFrame, path: str, min_payload_bytes: int = 0, captu
     records.select(_header(captured).alias("header"), "sha256").write.parquet(f"{path}/records")
     # The keeper's row brings the bytes, so that equal payloads never meet in
     # one task. A repeated keeper row must not store them twice.
-    stored = pages.select(F.col("page_id").alias("keeper"), payload.alias("payload")).join(keepers, "keeper")
-    repeated = facts.groupBy("page_id").count().where("count > 1").select(F.col("page_id").alias("keeper"))
-    once = stored.join(repeated, "keeper", "left_anti")
-    again = stored.join(repeated, "keeper", "left_semi").where(F.sha2("payload", 256) == F.col("sha256")).dropDuplicates(["sha256"])
+    rows = pages.select(F.col("page_id").alias("keeper"), payload.alias("payload"))
+    repeated = materialize(facts.groupBy("page_id").count().where("count > 1").select(F.col("page_id").alias("keeper")), "repeated-pages")
+    once = rows.join(repeated, "keeper", "left_anti").join(keepers, "keeper")
+    again = rows.join(repeated, "keeper", "left_semi").join(keepers, "keeper")
+    again = again.where(F.sha2("payload", 256) == F.col("sha256")).dropDuplicates(["sha256"])
     once.union(again).select("sha256", "payload").write.parquet(f"{path}/payloads")
 
 
