@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.session import shared_folder
 
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir``.
@@ -27,8 +29,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     Later plans then start from files that outlive any executor, and what was
-    computed once isn't computed again.
+    computed once isn't computed again. The shuffle files of the write are of no
+    more use and go at once.
     """
-    path = work_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_folder(spark, label)
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
