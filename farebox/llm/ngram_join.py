@@ -274,16 +274,16 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     distinct = filled.join(first.withColumnRenamed("first_id", "doc_id"), ["digest", "doc_id"], "left_semi")
     at_key = Window.partitionBy("key")
     members = [F.min("doc_id").over(at_key), F.max("doc_id").over(at_key), F.count("*").over(at_key), F.sum(F.xxhash64("doc_id") / 2**20).over(at_key)]
-    # Written before the points join in, so that the keys' large shuffles go first.
-    meetings = materialize(
+    # Each step is written by itself, so that its large shuffle goes before the next one comes.
+    shared = materialize(
         distinct.select("doc_id", F.explode("keys").alias("key"))
         .select("doc_id", *(m.alias(name) for m, name in zip(members, ("low", "high", "members", "sum"))))
         .where("low < high")
         # Keys at which the same documents meet are one place.
-        .select("doc_id", "members", F.xxhash64("low", "high", "members", F.floor("sum")).alias("place"))
-        .distinct(),
-        "meetings",
+        .select("doc_id", "members", F.xxhash64("low", "high", "members", F.floor("sum")).alias("place")),
+        "shared-keys",
     )
+    meetings = materialize(shared.distinct(), "meetings")
     near = (
         _in_blocks(meetings)
         .join(distinct.select("doc_id", "n_shingles", "point").dropDuplicates(["doc_id"]), "doc_id")
