@@ -19,7 +19,7 @@ pair of blocks is worked on by itself.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -125,35 +125,36 @@ class CountTree:
     """An R-tree over count vectors, packed in order of set size.
 
     A leaf holds ``LEAF`` points and the largest value of each coordinate.
+    ``order`` gives each place in the tree its number in the input.
     """
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray):
         self.order = np.argsort(sizes, kind="stable")
-        self.points, self.sizes = self.bounds(points[self.order]), sizes[self.order]
-        starts = np.arange(0, len(sizes), LEAF)
-        self.tops = np.maximum.reduceat(self.points, starts)
-        self.largest = np.maximum.reduceat(self.sizes, starts)
+        self.points, self.sizes = points[self.order], sizes[self.order]
+        self.tops = np.maximum.reduceat(self.points, np.arange(0, len(sizes), LEAF))
 
     @staticmethod
-    def bounds(points: np.ndarray) -> np.ndarray:
-        """What each coordinate allows to be shared at most."""
-        return np.where(points == FULL, np.int32(1 << 22), points).astype(np.int32)
-
-    def search(self, point: np.ndarray, size: int, percent: int) -> np.ndarray:
-        """Points that may overlap by ``percent``, those with the highest bound first."""
-
-        def may_link(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            shared = np.minimum(counts, point).sum(axis=1, dtype=np.int64)
-            return shared, (100 + percent) * shared >= percent * (size + sizes)
-
-        # A leaf's smallest possible size is what must be shared at least.
-        shared = np.minimum(self.tops, point).sum(axis=1, dtype=np.int64)
-        leaves = np.flatnonzero((100 * shared >= percent * size) & (100 * self.largest >= percent * size))
-        places = (leaves[:, None] * LEAF + np.arange(LEAF)).ravel()
-        places = places[places < len(self.sizes)]
-        shared, good = may_link(self.points[places], self.sizes[places])
-        found = places[good]
-        return self.order[found[np.argsort(-shared[good], kind="stable")]]
+    def shared(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many n-grams may be shared at most."""
+        # COORDINATES times FULL stays below 2^16.
+        bounds = np.minimum(points, others).sum(axis=-1, dtype=np.uint16).astype(np.int64)
+        if points.max() == FULL and others.max() == FULL:
+            bounds[((points == FULL) & (others == FULL)).any(axis=-1)] = 1 << 40
+        return bounds
+
+    def near(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of places that may overlap by ``percent``, for two leaves at a time, the highest bound first."""
+        starts = np.arange(0, len(self.sizes), LEAF)
+        for leaf, start in enumerate(starts):
+            own, sizes = self.points[start : start + LEAF], self.sizes[start : start + LEAF]
+            smallest = self.sizes[starts[leaf:]]
+            may = (100 + percent) * self.shared(self.tops[leaf:], self.tops[leaf]) >= percent * (sizes[0] + smallest)
+            for other in starts[leaf:][may & (percent * smallest <= 100 * sizes[-1])]:
+                shared = self.shared(own[:, None], self.points[None, other : other + LEAF])
+                good = (100 + percent) * shared >= percent * (sizes[:, None] + self.sizes[other : other + LEAF])
+                rows, columns = np.nonzero(np.triu(good, 1) if other == start else good)
+                ranked = np.argsort(-shared[rows, columns], kind="stable")
+                yield rows[ranked] + start, columns[ranked] + other
 
 
 def count_vector(hashes: np.ndarray) -> np.ndarray:
@@ -162,42 +163,43 @@ def count_vector(hashes: np.ndarray) -> np.ndarray:
     return np.minimum(counts, FULL).astype(np.uint8)
 
 
-def may_link(points: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Enough pairs to connect all points whose bounds allow a link."""
+def connect(points: np.ndarray, sizes: np.ndarray, percent: int, linked: Callable[[int, int], bool]) -> list[tuple[int, int]]:
+    """Enough ``linked`` pairs to connect all that are connected, among those whose bounds allow it."""
     tree = CountTree(points, sizes)
-    group = np.arange(len(points))
+    group = np.arange(len(sizes))
     pairs = []
-    for i in range(len(points)):
-        near = tree.search(tree.bounds(points[i]), int(sizes[i]), percent)
-        near = near[group[near] != group[i]]
-        others, first = np.unique(group[near], return_index=True)
-        pairs += [(i, int(near[k])) for k in first]
-        group[np.isin(group, others)] = group[i]
+    for rows, columns in tree.near(percent):
+        apart = group[rows] != group[columns]
+        rows, columns = rows[apart], columns[apart]
+        while len(rows):
+            i, j = rows[0], columns[0]
+            a, b = int(tree.order[i]), int(tree.order[j])
+            rows, columns = rows[1:], columns[1:]
+            if linked(a, b):
+                pairs.append((a, b))
+                group[group == group[j]] = group[i]
+                apart = group[rows] != group[columns]
+                rows, columns = rows[apart], columns[apart]
+        if len(pairs) == len(sizes) - 1:
+            break
     return pairs
 
 
+def may_link(points: np.ndarray, sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Enough pairs to connect all points whose bounds allow a link."""
+    return connect(points, sizes, percent, lambda a, b: True)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Enough links between the sets to connect all that are connected."""
-    sizes = np.array([len(s) for s in sets], np.int64)
-    points = np.array([count_vector(s) for s in sets])
-    tree = CountTree(points, sizes)
-    group = np.arange(len(sets))
-    links = []
-    for i, own in enumerate(sets):
-        near = tree.search(tree.bounds(points[i]), len(own), percent)
-        near = near[group[near] != group[i]]
-        while len(near):
-            other = near[0]
-            both = sets[other]
-            small, large = (own, both) if len(own) < len(both) else (both, own)
-            at = np.searchsorted(large, small)
-            shared = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-            near = near[1:]
-            if 100 * shared >= percent * (len(own) + len(both) - shared):
-                links.append((i, int(other)))
-                group[group == group[other]] = group[i]
-                near = near[group[near] != group[i]]
-    return links
+
+    def linked(a: int, b: int) -> bool:
+        small, large = sorted((sets[a], sets[b]), key=len)
+        at = np.searchsorted(large, small)
+        shared = int((large[np.minimum(at, len(large) - 1)] == small).sum())
+        return 100 * shared >= percent * (len(small) + len(large) - shared)
+
+    return connect(np.array([count_vector(s) for s in sets]), np.array([len(s) for s in sets], np.int64), percent, linked)
 
 
 def units(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -217,6 +219,21 @@ def units(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def linked_ids(batches: Iterator[pa.RecordBatch], links: Callable[[pa.Table], list[tuple[int, int]]]) -> Iterator[pa.RecordBatch]:
+    """The doc_id pairs that ``links`` finds in each unit, many units to a batch."""
+    pairs: list[np.ndarray] = []
+    held = 0
+    for unit in units(batches, "unit"):
+        if found := links(unit):
+            pairs.append(unit.column("doc_id").to_numpy()[np.array(found)])
+            held += len(found)
+        if held > 10_000:
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(pairs).T)), names=["a", "b"])
+            pairs, held = [], 0
+    if pairs:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(pairs).T)), names=["a", "b"])
+
+
 def _in_blocks(places: DataFrame) -> DataFrame:
     """doc_id and unit, for documents that meet at a ``place`` with so many ``members``.
 
@@ -253,18 +270,14 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
             )
 
     def compare_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in units(batches, "unit"):
+        def links(unit: pa.Table) -> list[tuple[int, int]]:
             points = np.frombuffer(b"".join(unit.column("point").to_pylist()), np.uint8).reshape(-1, COORDINATES)
-            yield pairs_of(unit, may_link(points, unit.column("n_shingles").to_numpy(), percent))
+            return may_link(points, unit.column("n_shingles").to_numpy(), percent)
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in units(batches, "unit"):
-            yield pairs_of(unit, link_sets([shingle_hashes(t.as_py(), words) for t in unit.column("text")], percent))
+        return linked_ids(batches, links)
 
-    def pairs_of(unit: pa.Table, links: list[tuple[int, int]]) -> pa.RecordBatch:
-        ids = unit.column("doc_id").to_numpy()
-        pairs = np.array(links, np.int64).reshape(-1, 2)
-        return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])], names=["a", "b"])
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return linked_ids(batches, lambda unit: link_sets([shingle_hashes(t.as_py(), words) for t in unit.column("text")], percent))
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sets = materialize(texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, point binary, keys array<long>"), "shingle-sets")

@@ -85,3 +85,9 @@ def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(chain).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_link_sets_with_more_ngrams_than_a_coordinate_counts():
+    hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 150_000, np.uint64))
+    near, far = np.delete(hashes, np.s_[::25]), hashes[::2]
+    assert [set(pair) for pair in link_sets([hashes, far, near], 80)] == [{0, 2}]
