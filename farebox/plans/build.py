@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.operators.quality import Check
+from farebox.operators.quality import Check, count_failures
 from farebox.plans import core, marts, staging
 from farebox.sources import tables
 
@@ -60,54 +60,9 @@ def staging_checks(model: str, staged: DataFrame, zones: DataFrame) -> list[Chec
 
 
 def staging_test_report(model: str, staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """The five declared tests of one staging model, computed in a single pass.
-
-    Every checked column's values are exploded into (column, value) pairs
-    and counted once with partial aggregation, so the staged model is read
-    and deduplicated once rather than once per test. Zone IDs meet the
-    (bounded, broadcast) zone keys; one small aggregate then yields each
-    test's failure count. Counting matches ``quality_report`` on the same
-    checks: distinct values for unique and accepted-value tests, rows for
-    not-null and relationship tests.
-    """
-    pairs = staged.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("tripid").alias("c"), F.col("tripid").alias("v")),
-                F.struct(F.lit("pickup_locationid").alias("c"), F.col("pickup_locationid").cast("string").alias("v")),
-                F.struct(F.lit("dropoff_locationid").alias("c"), F.col("dropoff_locationid").cast("string").alias("v")),
-                F.struct(F.lit("payment_type").alias("c"), F.col("payment_type").cast("string").alias("v")),
-            )
-        ).alias("p")
-    ).select("p.c", "p.v")
-    counts = pairs.groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-    keys = zones.select(F.col("locationid").cast("string").alias("_key")).distinct()
-    is_id = F.col("c").isin("pickup_locationid", "dropoff_locationid")
-    marked = counts.join(keys, is_id & (F.col("v") == F.col("_key")), "left")
-    orphan = F.col("v").isNotNull() & F.col("_key").isNull()
-    accepted = [str(v) for v in STAGING_TESTS[4][2][1]]
-    totals = marked.agg(
-        F.count(F.when((F.col("c") == "tripid") & F.col("v").isNotNull() & (F.col("n") > 1), 1)).alias("unique_tripid"),
-        F.sum(F.when((F.col("c") == "tripid") & F.col("v").isNull(), F.col("n"))).alias("not_null_tripid"),
-        F.sum(F.when((F.col("c") == "pickup_locationid") & orphan, F.col("n"))).alias("relationships_pickup_locationid"),
-        F.sum(F.when((F.col("c") == "dropoff_locationid") & orphan, F.col("n"))).alias("relationships_dropoff_locationid"),
-        F.count(F.when((F.col("c") == "payment_type") & F.col("v").isNotNull() & ~F.col("v").isin(accepted), 1)).alias(
-            "accepted_values_payment_type"
-        ),
-    )
-    rows = []
-    for test, _kind, _args, severity in STAGING_TESTS:
-        sev = SEVERITY_OVERRIDES.get((model, test), severity)
-        failures = F.coalesce(F.col(test), F.lit(0)).cast("bigint")
-        rows.append(
-            F.struct(
-                F.lit(model).alias("model"),
-                F.lit(test).alias("test"),
-                failures.alias("failures"),
-                F.when(failures == 0, F.lit("pass")).otherwise(F.lit(sev)).alias("status"),
-            )
-        )
-    return totals.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    """The five declared tests of one staging model, computed in a single pass."""
+    report = count_failures(staged, staging_checks(model, staged, zones))
+    return report.select(F.lit(model).alias("model"), F.col("check_name").alias("test"), "failures", "status")
 
 
 def test_staging_models(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame) -> DataFrame:

@@ -33,13 +33,8 @@ def dim_zones(seed: DataFrame) -> DataFrame:
 
 
 def known_zones(zones_dim: DataFrame) -> DataFrame:
-    """Zones trips may be attributed to: every borough but 'Unknown'.
-
-    The zone lookup is a fixed-size dimension, so it is broadcast once its
-    row count is proven small.
-    """
-    known = zones_dim.filter(F.col("borough") != "Unknown").select("locationid", "borough", "zone")
-    return known
+    """Zones trips may be attributed to: every borough but 'Unknown'."""
+    return zones_dim.filter(F.col("borough") != "Unknown").select("locationid", "borough", "zone")
 
 
 def _enrich(trips: DataFrame, zones_dim: DataFrame) -> DataFrame:

@@ -54,8 +54,8 @@ def _amount(name: str):
     return F.col(name).try_cast(AMOUNT).alias(name)
 
 
-def stage_metered(raw: DataFrame, service: str, limit: int | None = None) -> DataFrame:
-    """Stage raw green or yellow trips.
+def stage_metered(raw: DataFrame, service: str, limit: int | None = None, per: str | None = None) -> DataFrame:
+    """Stage raw green or yellow trips; ``per`` stages each value of that column by itself and keeps it.
 
     Rows without a vendor are dropped. Among rows sharing the vendor text and
     pickup time one survives: earliest dropoff, then smallest pickup and
@@ -74,7 +74,8 @@ def stage_metered(raw: DataFrame, service: str, limit: int | None = None) -> Dat
     )
     order = [F.col(dropoff).asc_nulls_last(), F.col("_pu").asc_nulls_last(), F.col("_do").asc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in rest]
-    w = Window.partitionBy("VendorID", pickup).orderBy(*order)
+    alone = [per] if per else []
+    w = Window.partitionBy(*alone, "VendorID", pickup).orderBy(*order)
     survivors = ordered.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
 
     if svc.name == "green":
@@ -85,6 +86,7 @@ def stage_metered(raw: DataFrame, service: str, limit: int | None = None) -> Dat
         ehail = F.lit(0).cast(AMOUNT)
 
     staged = survivors.select(
+        *alone,
         F.md5(F.concat(F.col("VendorID"), F.lit("-"), F.date_format(pickup, TIMESTAMP_TEXT_FORMAT))).alias("tripid"),
         id_to_int("VendorID").alias("vendorid"),
         id_to_int("RatecodeID").alias("ratecodeid"),
@@ -155,12 +157,12 @@ WITH src AS (
   FROM {table} WHERE VendorID IS NOT NULL
 ), ranked AS (
   SELECT *, row_number() OVER (
-    PARTITION BY VendorID, {prefix}_pickup_datetime
+    PARTITION BY {per}VendorID, {prefix}_pickup_datetime
     ORDER BY {prefix}_dropoff_datetime NULLS LAST, pu_id NULLS LAST, do_id NULLS LAST, {rest}
   ) AS rn
   FROM src
 )
-SELECT
+SELECT {per}
   md5(VendorID || '-' || strftime({prefix}_pickup_datetime, '%Y-%m-%d %H:%M:%S')) AS tripid,
   {vendor_int} AS vendorid,
   {rate_int} AS ratecodeid,
@@ -188,7 +190,7 @@ FROM ranked WHERE rn = 1
 """
 
 
-def _stage_sql(svc_name: str) -> str:
+def stage_metered_sql(svc_name: str, per: str | None = None) -> str:
     svc = lookup_service(svc_name)
     prefix = svc.pickup.split("_")[0]
     rest = [c for c in svc.column_names if c not in ("VendorID", svc.pickup, svc.dropoff)]
@@ -196,6 +198,7 @@ def _stage_sql(svc_name: str) -> str:
     green = svc_name == "green"
     return _STAGE_METERED_SQL.format(
         table=f"{svc_name}_trips",
+        per=f"{per}, " if per else "",
         prefix=prefix,
         pu_int=_INT_SQL.format(c="PULocationID"),
         do_int=_INT_SQL.format(c="DOLocationID"),
@@ -207,8 +210,8 @@ def _stage_sql(svc_name: str) -> str:
     )
 
 
-STAGE_GREEN_SQL = _stage_sql("green")
-STAGE_YELLOW_SQL = _stage_sql("yellow")
+STAGE_GREEN_SQL = stage_metered_sql("green")
+STAGE_YELLOW_SQL = stage_metered_sql("yellow")
 
 STAGE_FHV_SQL = f"""
 SELECT

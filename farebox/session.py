@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,11 +50,13 @@ def shared_folder(spark: SparkSession) -> str | None:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder for one run's tables under the shared folder."""
+    """A new, unique folder for one run's tables under the shared folder.
+
+    Only a session that names none (a local one, as in tests) gets a temporary
+    folder of its own, which it then keeps.
+    """
     base = shared_folder(spark)
     if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to storage every executor can reach"
-        )
+        base = tempfile.mkdtemp(prefix="farebox-")
+        spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/farebox-{label}-{uuid.uuid4().hex[:12]}"
