@@ -25,6 +25,10 @@ NULL_KEY_MARKER = "_dbt_utils_surrogate_key_null_"
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+
+# A cast alone would also take '5d', 'NaN' or '0x1p3' for numbers.
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,6 +45,19 @@ def id_to_int(c: str | Column) -> Column:
     return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))
 
 
+def typed_text(c: str | Column, data_type: T.DataType) -> Column:
+    """Value of a text field as ``data_type``; NULL if it isn't written as one.
+
+    Times are ``yyyy-MM-dd HH:mm:ss``, numbers decimal, with or without an
+    exponent. Strings stay as they are.
+    """
+    c = _col(c)
+    if isinstance(data_type, T.StringType):
+        return c
+    written = _TIMESTAMP_TEXT if isinstance(data_type, T.TimestampNTZType) else _NUMBER_TEXT
+    return F.when(c.rlike(written), c.try_cast(data_type))
+
+
 def payment_description(code: str | Column) -> Column:
     """Description of a payment type code; anything unmapped is 'EMPTY'."""
     code = _col(code)

@@ -10,22 +10,57 @@ Backfill loads a range of monthly files in one job: per fingerprint only
 the earliest file's rows survive (``min(filename)`` per key, a
 pre-aggregated group-by joined back), which equals loading the files one
 by one in month order.
+
+Loaded tables hold each load in a folder of its own (``farebox.operators.loads``),
+so a load that is stopped leaves the table as it was and can be run again.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.functions.codes import hash_text
-from farebox.sources import tables
+from farebox.operators.loads import add_load, finished_loads, read_loads
+from farebox.operators.writes import ensure_table
+from farebox.session import run_folder
+from farebox.sources import csv_files, tables
 from farebox.sources.schemas import GREEN, YELLOW
 
 KEY = "unique_row_id"
+PICKUP_DATE = "pickup_date"
+
+# What the columns of a loaded trip table hold.
+COLUMN_COMMENTS = {
+    "unique_row_id": "Fingerprint of vendor, pickup and dropoff times and zones",
+    "filename": "Monthly file the row was loaded from",
+    "VendorID": "Provider code: 1 and 2 are the two meter vendors",
+    "lpep_pickup_datetime": "Meter engaged",
+    "lpep_dropoff_datetime": "Meter disengaged",
+    "tpep_pickup_datetime": "Meter engaged",
+    "tpep_dropoff_datetime": "Meter disengaged",
+    "store_and_fwd_flag": "Y when the trip was stored before being sent",
+    "RatecodeID": "Final rate code",
+    "PULocationID": "Pickup zone",
+    "DOLocationID": "Dropoff zone",
+    "passenger_count": "Passengers, as entered by the driver",
+    "trip_distance": "Miles on the meter",
+    "fare_amount": "Time-and-distance fare",
+    "extra": "Surcharges such as rush hour and overnight",
+    "mta_tax": "Metered-rate tax",
+    "tip_amount": "Card tips; cash tips are not recorded",
+    "tolls_amount": "Tolls paid",
+    "ehail_fee": "Fee for trips hailed electronically",
+    "improvement_surcharge": "Improvement surcharge",
+    "total_amount": "Total charged, cash tips excluded",
+    "payment_type": "How the passenger paid",
+    "trip_type": "1 for street hails, 2 for dispatched trips",
+    "congestion_surcharge": "Congestion surcharge",
+    "pickup_date": "Calendar date of pickup; the partition column",
+}
 
 
 def trip_fields(df: DataFrame, with_fare: bool) -> list[str]:
@@ -111,6 +146,33 @@ def loaded_schema(service: str, key_type: T.DataType = T.StringType(), amount_ty
     return T.StructType(fields + list(svc.schema(amount_type).fields))
 
 
+def warehouse_schema(service: str) -> T.StructType:
+    """Schema of a warehouse table, each column with its description; the last is the partition column."""
+    fields = loaded_schema(service, T.BinaryType(), T.DecimalType(18, 2)).add(PICKUP_DATE, T.DateType()).fields
+    return T.StructType([T.StructField(f.name, f.dataType, True, {"comment": COLUMN_COMMENTS[f.name]}) for f in fields])
+
+
+def ensure_loads(spark: SparkSession, target_path: str, schema: T.StructType, partition_by: list[str] | None = None) -> None:
+    """Create an empty table of loads at ``target_path`` unless it holds one."""
+    if not finished_loads(spark, target_path):
+        add_load(spark.createDataFrame([], schema), target_path, partition_by or [], "created")
+
+
+def load_new_rows(spark: SparkSession, batch: DataFrame, target_path: str, partition_by: str | None = None) -> DataFrame:
+    """Add to the table of loads, all at once, the batch rows whose key it lacks; return the table.
+
+    ``partition_by`` must follow from the key: only the batch's own values of it
+    are looked up in the table.
+    """
+    target = read_loads(spark, target_path, batch.schema)
+    if partition_by:
+        # At most a row for each calendar date.
+        values = [row[0] for row in batch.select(partition_by).distinct().collect()]
+        target = target.where(F.col(partition_by).isin([v for v in values if v is not None]) | F.col(partition_by).isNull())
+    add_load(new_rows(batch, target).select(*batch.columns), target_path, [partition_by] if partition_by else [])
+    return read_loads(spark, target_path, batch.schema)
+
+
 def load_month(
     spark: SparkSession,
     service: str,
@@ -125,20 +187,16 @@ def load_month(
        declared types - a malformed line fails here, before the target is
        touched;
     3. fingerprint and tag the staged rows;
-    4. append those whose fingerprint the target lacks.
+    4. add those whose fingerprint the target lacks, all at once.
 
-    Rerunning after a stop repeats only what the target does not yet hold.
+    Rerunning after a stop starts from the target as it was before.
     """
-    from farebox.sources.csv_files import read_csv_strict
-
     svc = GREEN if service == "green" else YELLOW
-    ensure_parquet_table(spark, target_path, loaded_schema(service))
-    file_rows = read_csv_strict(spark, file_path, svc.schema())
-    reload_staging(file_rows, staging_path)
-    staged = spark.read.parquet(staging_path)
+    ensure_loads(spark, target_path, loaded_schema(service))
+    staged = reload_staging(csv_files.read_csv_strict(spark, file_path, svc.schema()), staging_path)
     name = os.path.basename(file_path.rstrip("/"))
     batch = fingerprint_full(staged).withColumn("filename", F.lit(name))
-    return merge_insert_only(spark, batch.select(*loaded_schema(service).names), target_path)
+    return load_new_rows(spark, batch.select(*loaded_schema(service).names), target_path)
 
 
 def reload_staging(rows: DataFrame, staging_path: str) -> DataFrame:
@@ -164,19 +222,17 @@ def first_file_rows(batch: DataFrame, key: str = KEY, file_col: str = "filename"
 def backfill(spark: SparkSession, service: str, file_paths: list[str], target_path: str) -> DataFrame:
     """Load several monthly CSV files as if loaded one by one in month order.
 
-    One scan reads all files (each a declared-type strict read); rows are
-    fingerprinted and tagged with their file, only each key's earliest file
-    survives, and keys the target already holds are left out. Running the
-    range again, or after a stop, adds nothing more.
+    One scan reads all files with a declared-type strict read into a working
+    table; rows are fingerprinted and tagged with their file, only each key's
+    earliest file survives, and keys the target already holds are left out. All
+    appear in the target at once, so running the range again, or after a stop,
+    gives the same table.
     """
-    from farebox.sources.csv_files import read_csv_strict
-
     svc = GREEN if service == "green" else YELLOW
-    ensure_parquet_table(spark, target_path, loaded_schema(service))
-    paths = sorted(file_paths, key=lambda p: os.path.basename(p.rstrip("/")))
-    rows = read_csv_strict(spark, paths, svc.schema(), file_column="filename")
-    batch = fingerprint_full(rows).select(*loaded_schema(service).names)
-    return merge_insert_only(spark, first_file_rows(batch), target_path)
+    ensure_loads(spark, target_path, loaded_schema(service))
+    rows = csv_files.read_csv_strict(spark, file_paths, svc.schema(), file_column="filename")
+    staged = reload_staging(fingerprint_full(rows).select(*loaded_schema(service).names), run_folder(spark, "backfill"))
+    return load_new_rows(spark, first_file_rows(staged), target_path)
 
 
 def load_month_warehouse(
@@ -185,7 +241,6 @@ def load_month_warehouse(
     file_path: str,
     target_path: str,
     quarantine_path: str,
-    date_column: str = "pickup_date",
 ) -> DataFrame:
     """Warehouse variant of the monthly load; return the target table.
 
@@ -195,42 +250,31 @@ def load_month_warehouse(
     reason (one partition per file, replaced when the file is loaded
     again). Rows get the 16-byte route fingerprint and their file name, and
     are merged insert-only into a target partitioned by pickup date,
-    created if absent.
+    created if absent with a description of each column.
     """
-    from farebox.sources.csv_files import declared_csv_schema, numbered_lines, parse_lines, split_parsed
+    schema = csv_files.declared_csv_schema(service, T.DecimalType(18, 2))
+    # The file is parsed once, into a working table.
+    fields = reload_staging(csv_files.read_fields(spark, file_path, schema), run_folder(spark, "load"))
+    quarantine(csv_files.number_rejected(spark, file_path, fields, schema), quarantine_path)
+    return load_warehouse(spark, service, fields, target_path)
 
-    svc = GREEN if service == "green" else YELLOW
-    schema = declared_csv_schema(service, T.DecimalType(18, 2))
-    target_schema = T.StructType(
-        [T.StructField(KEY, T.BinaryType()), T.StructField("filename", T.StringType())]
-        + list(schema.fields)
-        + [T.StructField(date_column, T.DateType())]
-    )
-    ensure_parquet_table(spark, target_path, target_schema, [date_column])
-    # The file is parsed once: the quarantine write and the merge both read
-    # the parsed lines, kept (memory, then disk) until the load ends.
-    parsed = parse_lines(numbered_lines(spark, file_path), schema)
-    parsed.rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rows, rejected = split_parsed(parsed)
-        # The quarantine is partitioned by file and a load replaces only its
-        # own file's partition, so rerunning a file does not repeat its bad lines.
-        (
-            rejected.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_name")
-            .parquet(quarantine_path)
-        )
-        name = os.path.basename(file_path.rstrip("/"))
-        batch = (
-            fingerprint_route(rows)
-            .withColumn("filename", F.lit(name))
-            .withColumn(date_column, F.to_date(svc.pickup))
-            .select(*target_schema.names)
-        )
-        return merge_insert_only(spark, batch, target_path, partition_by=[date_column])
-    finally:
-        parsed.rows.unpersist()
+
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Replace the rejected lines of each file that ``rejected`` holds."""
+    rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(path)
+
+
+def load_warehouse(spark: SparkSession, service: str, fields: DataFrame, target_path: str) -> DataFrame:
+    """Merge parsed lines of one or several files, with their ``file_name`` and ``_fault``, into the target.
+
+    The result equals loading the files one by one in month order.
+    """
+    svc, schema = GREEN if service == "green" else YELLOW, warehouse_schema(service)
+    ensure_loads(spark, target_path, schema, [PICKUP_DATE])
+    rows = fingerprint_route(fields.where(csv_files.is_kept()))
+    batch = rows.withColumns({"filename": F.col("file_name"), PICKUP_DATE: F.to_date(svc.pickup)}).select(*schema.names)
+    load_new_rows(spark, first_file_rows(batch), target_path, PICKUP_DATE)
+    return read_loads(spark, target_path, schema)
 
 
 # ------------------------------------------------ jobs over a folder of tables
@@ -240,6 +284,24 @@ def fingerprint_full_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprint_full(tables.trips(spark, tables_dir, "yellow"))
 
 
+def ensure_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns of the yellow load's target, created for the yellow trips' own columns.
+
+    The trips are then loaded, and the table is ensured again, which keeps it
+    and its rows.
+    """
+    trips = tables.trips(spark, tables_dir, "yellow")
+    declared = warehouse_schema("yellow")
+    names = [KEY, "filename", *(c for c in trips.columns if c != "source_file"), PICKUP_DATE]
+    schema = T.StructType([declared[name] for name in names])
+    name, location = "yellow_tripdata_target", run_folder(spark, "yellow-target")
+    ensure_table(spark, name, schema, PICKUP_DATE, COLUMN_COMMENTS, location)
+    if spark.table(name).isEmpty():
+        rows = fingerprint_route(trips).withColumns({"filename": F.col("source_file"), PICKUP_DATE: F.to_date(YELLOW.pickup)})
+        rows.select(*(F.col(f.name).cast(f.dataType) for f in schema.fields)).write.insertInto(name)
+    return ensure_table(spark, name, schema, PICKUP_DATE, COLUMN_COMMENTS, location)
+
+
 def fingerprint_route_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fingerprint_route(tables.trips(spark, tables_dir, "yellow"))
 

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOAD = "load"
@@ -42,4 +43,6 @@ def read_loads(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
     folders = finished_loads(spark, table)
     if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.option("basePath", table).schema(schema).parquet(*folders).select(*(f"`{c}`" for c in schema.names))
+    stored = spark.read.option("basePath", table).schema(schema).parquet(*folders)
+    # Partition columns lose their descriptions when they are read.
+    return stored.select(*(F.col(f"`{f.name}`").alias(f.name, metadata=f.metadata) for f in schema.fields))

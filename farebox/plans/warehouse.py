@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators.writes import PARTITION_DATE, materialize, write_clustered
+from farebox.operators.writes import in_time_range, materialize, write_clustered
 from farebox.plans.analytics import _day, _ntz
 from farebox.sources.landing import external_parquet_table
 
@@ -34,8 +34,9 @@ def vendors_in_range_pruned(table: DataFrame, start: str, end: str, partition_of
     also applied to the partition column, so only partitions dated
     ``start``..``end`` are listed and read; the result is the same either way.
     """
-    lo, hi = _ntz(_day(start)), _ntz(_day(end))
-    kept = table.filter(F.col("tpep_dropoff_datetime").between(lo, hi))
+    lo, hi = _day(start), _day(end)
     if partition_of == "tpep_dropoff_datetime":
-        kept = kept.filter(F.col(PARTITION_DATE).between(F.lit(_day(start).date()), F.lit(_day(end).date())))
+        kept = in_time_range(table, partition_of, lo, hi)
+    else:
+        kept = table.filter(F.col("tpep_dropoff_datetime").between(_ntz(lo), _ntz(hi)))
     return kept.select("VendorID").distinct()

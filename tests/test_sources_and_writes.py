@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import gzip
 import json
 import os
@@ -62,8 +63,22 @@ def test_strict_fails_on_any_malformed_line(spark, scratch):
     clean = write_lines(os.path.join(scratch, "clean.csv"), [HEADER, GOOD, QUOTED, ""])
     assert csv_files.read_csv_strict(spark, clean, GREEN.schema()).count() == 2
     dirty = write_lines(os.path.join(scratch, "dirty.csv"), [HEADER, GOOD, SURPLUS])
-    with pytest.raises(Exception, match="malformed CSV line dirty.csv:3"):
+    with pytest.raises(Exception, match=r"malformed CSV line in dirty.csv \(surplus fields\): .*2020-01-01T02:27:27.*14.1"):
         csv_files.read_csv_strict(spark, dirty, GREEN.schema()).select("VendorID").collect()
+    plan = csv_files.read_csv_strict(spark, clean, GREEN.schema())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("value,column", [("5d", 9), ("NaN", 9), ("0x1p3", 9), ("1e", 9), ("2020", 1), ("2020-01-01", 1), ("2020-02-30 10:00:00", 1), ("x", 7)])
+def test_values_must_be_written_as_their_type(spark, scratch, value, column):
+    fields = GOOD.split(",")
+    fields[column] = value
+    path = write_lines(os.path.join(scratch, "odd.csv"), [HEADER, GOOD, "", ",".join(fields)])
+    rows, rejected = csv_files.read_csv_lenient(spark, path, csv_files.declared_csv_schema("green"))
+    assert rows.count() == 1
+    assert [tuple(r) for r in rejected.collect()] == [("odd.csv", 4, ",".join(fields), f"bad value: {GREEN.column_names[column]}")]
+    with pytest.raises(Exception, match="malformed CSV line in odd.csv"):
+        csv_files.read_csv_strict(spark, path, GREEN.schema()).count()
 
 
 def test_inferred_and_string_reads_keep_na_text(spark, scratch):
@@ -105,6 +120,33 @@ def test_failed_load_changes_nothing(spark, scratch):
     assert spark.read.parquet(target).count() == 1
 
 
+def test_a_load_stopped_halfway_loses_no_copies(spark, scratch, monkeypatch):
+    jan = write_lines(os.path.join(scratch, "green_tripdata_2020-01.csv"), [HEADER, QUOTED])
+    feb = write_lines(os.path.join(scratch, "green_tripdata_2020-02.csv"), [HEADER, GOOD, GOOD, GOOD, QUOTED])
+    loads = {
+        "month": lambda path, target: loading.load_month(spark, "green", path, target, f"{scratch}/staging"),
+        "backfill": lambda path, target: loading.backfill(spark, "green", [path], target),
+        "warehouse": lambda path, target: loading.load_month_warehouse(spark, "green", path, target, f"{scratch}/quarantine"),
+    }
+    add_load = loading.add_load
+
+    def stop_halfway(rows, table, *args):
+        """Puts one of three copies in place, without the mark of a finished load."""
+        rows.limit(1).write.parquet(f"{table}/load=stopped")
+        os.remove(f"{table}/load=stopped/_SUCCESS")
+        raise KeyboardInterrupt
+
+    for name, load in loads.items():
+        target = f"{scratch}/{name}"
+        load(jan, target)
+        monkeypatch.setattr(loading, "add_load", stop_halfway)
+        with pytest.raises(KeyboardInterrupt):
+            load(feb, target)
+        monkeypatch.setattr(loading, "add_load", add_load)
+        for _ in range(2):
+            assert sorted(r.filename[-6:-4] for r in load(feb, target).collect()) == ["01", "02", "02", "02"]
+
+
 def test_warehouse_load_quarantines_and_partitions(spark, scratch):
     path = write_lines(os.path.join(scratch, "green_tripdata_2020-01.csv"), [HEADER, GOOD, SURPLUS, BAD_FARE])
     target, quarantine = os.path.join(scratch, "target"), os.path.join(scratch, "quarantine")
@@ -112,7 +154,8 @@ def test_warehouse_load_quarantines_and_partitions(spark, scratch):
         out = loading.load_month_warehouse(spark, "green", path, target, quarantine)
     assert out.count() == 2  # the clean row and the surplus row share a route key; both came in one load
     assert dict(out.dtypes)["unique_row_id"] == "binary"
-    assert os.path.isdir(os.path.join(target, "pickup_date=2020-01-01"))
+    assert glob.glob(f"{target}/load=*/pickup_date=2020-01-01")
+    assert all(f.metadata["comment"] for f in out.schema)
     assert [(r.line_no, r.reason) for r in spark.read.parquet(quarantine).collect()] == [(4, "bad value: fare_amount")]
 
 
@@ -131,6 +174,9 @@ def test_partitioned_and_clustered_writes(spark, scratch):
     df = _yellow_rows(spark)
     by_pickup = writes.write_partitioned(df, "tpep_pickup_datetime", os.path.join(scratch, "p"))
     assert by_pickup.count() == 5
+    day = writes.in_time_range(by_pickup, "tpep_pickup_datetime", TS(2024, 3, 1), TS(2024, 3, 1, 23, 59, 59))
+    assert [r.VendorID for r in day.collect()] == ["1"]
+    assert "PartitionFilters: [isnotnull(partition_date" in day._jdf.queryExecution().executedPlan().toString()
     clustered = writes.write_clustered(df, "tpep_dropoff_datetime", ["VendorID"], os.path.join(scratch, "c"))
     assert clustered.filter(F.col("partition_date").isNull()).count() == 1
     got = vendors_in_range_pruned(clustered, "2024-03-01", "2024-03-15", partition_of="tpep_dropoff_datetime")
@@ -173,6 +219,16 @@ def test_ensure_table_keeps_an_existing_table(spark, scratch):
     spark.sql("DROP TABLE ensure_probe")
 
 
+def test_the_yellow_target_keeps_loaded_trips(spark, small_dir):
+    columns = loading.ensure_table_job(spark, small_dir).collect()
+    trips = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
+    assert [c.col_name for c in columns] == ["unique_row_id", "filename", *trips.columns[:-1], "pickup_date"]
+    assert all(c.comment for c in columns) and columns[10].data_type == "decimal(18,2)"
+    loading.ensure_table_job(spark, small_dir)
+    assert spark.table("yellow_tripdata_target").count() == trips.count()
+    spark.sql("DROP TABLE yellow_tripdata_target")
+
+
 # Made-up API pages for the tests: page 2 repeats page 1's last ride, one
 # ride carries an extra note, a fare arrives as text and a time uses 'T'.
 PAGES = {
@@ -232,5 +288,5 @@ def test_stray_pickup_lands_once_in_its_own_date(spark, scratch):
     for _ in range(2):
         out = loading.load_month_warehouse(spark, "green", path, target, quarantine)
     assert out.count() == 2
-    assert os.path.isdir(os.path.join(target, "pickup_date=2008-12-31"))
+    assert len(glob.glob(f"{target}/load=*/pickup_date=2008-12-31")) == 1
     assert out.filter(F.col("pickup_date") == F.lit(dt.date(2008, 12, 31))).count() == 1
