@@ -322,15 +322,22 @@ def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 def keep_one_per_group(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each linked group: that with the smallest doc_id.
 
-    Of repeated rows one stays. Documents without words stay all.
+    Of rows that repeat a doc_id and text one stays. Different texts under one
+    doc_id, or without any, are documents of their own; in a group they go before
+    others. Documents without words stay all.
     """
-    found = materialize(link_documents(docs, words, percent).select("doc_id", "component_id"), "groups")
-    # Few documents go, so their ids are what the texts are joined with.
-    copies = materialize(found.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct(), "copies")
-    repeated = materialize(found.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_id")), "repeated-ids")
-    kept = docs.join(copies, F.col("doc_id") == F.col("_id"), "left_anti")
-    same = F.col("doc_id").eqNullSafe(F.col("_id"))
-    return kept.join(repeated, same, "left_anti").union(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
+    text = F.xxhash64("text")
+    seen = docs.groupBy("doc_id").agg(F.count("*").alias("rows"), (F.min(text) != F.max(text)).alias("differ"))
+    # Few ids repeat, so the texts are joined with those alone.
+    odd = materialize(seen.where("rows > 1 OR doc_id IS NULL").withColumnRenamed("doc_id", "odd_id"), "repeated-ids")
+    marked = docs.select(F.struct("*").alias("doc")).join(odd, F.col("doc.doc_id").eqNullSafe(F.col("odd_id")), "left")
+    own = F.xxhash64("doc.doc_id", "doc.text").bitwiseAND((1 << 62) - 1) + F.lit(1 << 62)
+    unclear = F.col("rows").isNotNull() & (F.col("differ") | F.col("odd_id").isNull())
+    marked = marked.select("doc", F.col("rows").isNotNull().alias("repeats"), F.when(unclear, own).otherwise(F.col("doc.doc_id")).alias("id"))
+    found = link_documents(marked.select(F.col("id").alias("doc_id"), "doc.text"), words, percent)
+    copies = materialize(found.where("doc_id != component_id").select(F.col("doc_id").alias("id")).distinct(), "copies")
+    kept = marked.join(copies, "id", "left_anti")
+    return kept.where("NOT repeats").union(kept.where("repeats").dropDuplicates(["id"])).select("doc.*")
 
 
 def linked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

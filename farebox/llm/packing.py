@@ -111,19 +111,19 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
     large = sorted((length for length in left if 3 * length > capacity), reverse=True)
     for length in large:
         while n := left.get(length, 0):
-            partner = next((m for m in large if m <= min(length, capacity - length) and left.get(m)), None)
+            # A piece in hand is no partner of its own.
+            partner = next((m for m in large if m <= min(length, capacity - length) and left[m] > (m == length)), None)
             if partner is None:
                 opened = n
             elif partner == length:
-                opened = max(1, n // 2)
+                opened = n // 2
             else:
                 opened = min(n, left[partner])
-            pair = partner is not None and not (partner == length and n == 1)
-            each = 2 if pair and partner == length else 1
+            each = 2 if partner == length else 1
             place(length, sequences, opened, each, 0)
             left[length] -= opened * each
             used = length * each
-            if pair and partner != length:
+            if partner is not None and partner != length:
                 place(partner, sequences, opened, 1, length)
                 left[partner] -= opened
                 used += partner

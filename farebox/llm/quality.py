@@ -185,7 +185,9 @@ def filter_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored = materialize(features, "quality")
     # Few documents are rejected, so their ids are what the texts are joined with.
     rejected = judge(scored, certified_cutoffs(scored, labels)).where("NOT kept").select(F.col("doc_id").alias("_id"), "_hash").distinct()
-    return docs.join(materialize(rejected, "rejected"), F.col("doc_id").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash")), "left_anti")
+    rejected = materialize(rejected, "rejected")
+    same = docs["doc_id"].eqNullSafe(rejected["_id"]) & (F.xxhash64(docs["text"]) == rejected["_hash"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

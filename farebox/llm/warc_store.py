@@ -59,7 +59,8 @@ def write_archive(pages: DataFrame, path: str, min_payload_bytes: int = 0, captu
 
     Of pages with equal payloads of at least ``min_payload_bytes``, the one
     with the largest page_id is stored as the response; the others revisit it.
-    A null html is an empty payload. Repeated rows give repeated records.
+    A null html is an empty payload. Repeated rows give repeated records. Pages
+    without a page_id keep their payloads, in records without an id.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     facts = materialize(
@@ -70,16 +71,18 @@ def write_archive(pages: DataFrame, path: str, min_payload_bytes: int = 0, captu
     )
     keepers = facts.groupBy("sha256").agg(F.max("page_id").alias("keeper"))
     large = F.col("payload_bytes") >= min_payload_bytes
-    records = facts.join(keepers, "sha256").withColumn("refers_to", F.when(large & (F.col("page_id") != F.col("keeper")), F.col("keeper")))
+    records = facts.join(keepers, "sha256").withColumn("refers_to", F.when(large & ~F.col("page_id").eqNullSafe(F.col("keeper")), F.col("keeper")))
     records.select(_header(captured).alias("header"), "sha256").write.parquet(f"{path}/records")
     # The keeper's row brings the bytes, so that equal payloads never meet in
     # one task. A repeated keeper row must not store them twice.
     rows = pages.select(F.col("page_id").alias("keeper"), payload.alias("payload"))
-    repeated = materialize(facts.groupBy("page_id").count().where("count > 1").select(F.col("page_id").alias("keeper")), "repeated-pages")
-    once = rows.join(repeated, "keeper", "left_anti").join(keepers, "keeper")
-    again = rows.join(repeated, "keeper", "left_semi").join(keepers, "keeper")
-    again = again.where(F.sha2("payload", 256) == F.col("sha256")).dropDuplicates(["sha256"])
-    once.union(again).select("sha256", "payload").write.parquet(f"{path}/payloads")
+    unclear = facts.groupBy("page_id").count().where("count > 1 OR page_id IS NULL").select(F.col("page_id").alias("unclear_id"))
+    unclear = materialize(unclear, "unclear-pages")
+    is_unclear = F.col("keeper").eqNullSafe(F.col("unclear_id"))
+    once = rows.join(unclear, is_unclear, "left_anti").join(keepers, "keeper").select("sha256", "payload")
+    again = rows.join(unclear, is_unclear, "left_semi").select(F.col("keeper").alias("page_id"), "payload", F.sha2("payload", 256).alias("digest"))
+    again = again.join(keepers, (F.col("digest") == F.col("sha256")) & F.col("page_id").eqNullSafe(F.col("keeper"))).dropDuplicates(["sha256"])
+    once.union(again.select("sha256", "payload")).write.parquet(f"{path}/payloads")
 
 
 def read_payloads(spark: SparkSession, path: str) -> DataFrame:

@@ -81,6 +81,17 @@ def test_one_document_of_each_group_stays(spark):
     assert keep_one_per_group(docs.limit(0)).count() == 0
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    texts = [(None, " ".join(words(i, 40))) for i in range(3)] + [(5, " ".join(words(i, 40))) for i in (3, 4)]
+    texts += [(6, texts[0][1]), (None, texts[1][1]), (5, texts[3][1]), (7, None), (7, "")]
+    docs = spark.createDataFrame([(i, t, "a", "b") for i, t in texts], "doc_id long, text string, _id string, id string")
+    kept = keep_one_per_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == sorted(
+        [(6, texts[0][1]), (0, texts[1][1]), (0, texts[2][1]), (5, texts[3][1]), (5, texts[4][1]), (7, ""), (7, "")]
+    )
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(chain).collect()}

@@ -42,6 +42,11 @@ def test_plans_are_gapless_and_tight():
             assert len(sequences) <= max(large, -(-total // capacity)) * 1.25 + 1
 
 
+def test_odd_large_pieces_share_a_sequence():
+    assert len(fill({1000: 1, 900: 1}, 2048)) == 1
+    assert len(fill({1000: 3, 900: 1, 700: 2}, 2048)) == 3
+
+
 def test_pieces_hold_the_tokenizers_ids(spark):
     folder = os.environ["TOKENIZER_DIR"]
     texts = {i: " ".join(words(i, 20 * i)) for i in range(1, 25)}

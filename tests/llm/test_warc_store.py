@@ -5,7 +5,7 @@ import hashlib
 
 import pytest
 
-from farebox.llm.warc_store import read_payloads, read_records, warc_records, write_archive
+from farebox.llm.warc_store import archived_pages, read_payloads, read_records, warc_records, write_archive
 
 PAGES = [(1, "http://a/", "same"), (2, "http://b/", "same"), (3, "http://c/\r\nX: y", None), (4, None, ""), (5, "http://e/", "é\r\n\r\nWARC/1.1"), (6, "http://f/", "same"), (6, "http://f/", "same")]
 
@@ -41,3 +41,11 @@ def test_damage_is_noticed(spark, tmp_path):
     spark.createDataFrame([("0" * 64, bytearray(b"changed"))], "sha256 string, payload binary").write.parquet(f"{path}/payloads")
     with pytest.raises(Exception, match="damaged payload"):
         read_payloads(spark, path).collect()
+
+
+def test_pages_without_an_id(spark, tmp_path):
+    pages = [(None, None, "alone"), (None, None, "alone"), (None, None, "other"), (None, None, "shared"), (8, None, "shared")]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = archived_pages(spark, str(tmp_path)).collect()
+    kinds = sorted((r.payload_bytes, r.page_id or 0, r.record_type, r.refers_to) for r in found)
+    assert kinds == [(5, 0, "response", None)] * 3 + [(6, 0, "revisit", 8), (6, 8, "response", None)]
