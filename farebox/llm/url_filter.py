@@ -1,9 +1,8 @@
 """Allow or block URLs: explicit host and path rules first, a model for the rest.
 
 The model is a logistic regression on hashed character n-grams of host and
-path, trained from a small table of labelled URLs. Where nobody has labelled
-any, hosts named after common spam topics serve as the blocked examples; the
-n-grams then also catch their spellings and compounds.
+path, trained from a small table of labelled URLs: those in ``url_examples``, or
+your own.
 """
 
 from __future__ import annotations
@@ -16,12 +15,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.url_examples import ORDINARY, UNWANTED
+
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 GRAM = 3
 BUCKETS = 1 << 14
-MAX_LABELLED = 5_000  # labelled URLs of each kind that the model is trained on, at most
-# Parts of host names that stand for unwanted sites.
-SPAM_TERMS = ("ads", "adult", "bet", "bets", "casino", "escort", "loans", "lottery", "pills", "poker", "porn", "slots", "spam", "tracker", "xxx")
 
 
 @dataclass(frozen=True)
@@ -74,16 +72,13 @@ def _with_grams(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_grams", F.concat(grams("host", "h"), grams("path", "p")))
 
 
-def train_url_model(labelled: DataFrame, max_labelled: int = MAX_LABELLED) -> PipelineModel:
+def train_url_model(labelled: DataFrame) -> PipelineModel:
     """Fit the model on labelled URLs: host, path and blocked (boolean), some of each kind.
 
-    Of more than ``max_labelled`` rows of a kind, those with the lowest hash
-    are taken, the same ones on every run.
+    A repeated row counts once.
     """
-    order = [F.xxhash64("host", "path"), F.col("host"), F.col("path")]
-    blocked = labelled.where("blocked").orderBy(*order).limit(max_labelled)
-    allowed = labelled.where("NOT blocked").orderBy(*order).limit(max_labelled)
-    rows = _with_grams(blocked.union(allowed)).withColumn("_label", F.col("blocked").cast("double"))
+    distinct = labelled.select("host", "path", "blocked").distinct()
+    rows = _with_grams(distinct).withColumn("_label", F.col("blocked").cast("double"))
     hashing = HashingTF(inputCol="_grams", outputCol="_features", numFeatures=BUCKETS, binary=True)
     regression = LogisticRegression(
         featuresCol="_features", labelCol="_label", predictionCol="_blocked", rawPredictionCol="_raw", probabilityCol="_chance",
@@ -100,24 +95,14 @@ def judge_urls(pages: DataFrame, model: PipelineModel, rules: tuple[Rule, ...] =
     return judged.withColumn("verdict", verdict).drop("_verdict", "_grams", "_features", "_raw", "_chance", "_blocked")
 
 
-def labelled_by_terms(pages: DataFrame, terms: tuple[str, ...] = SPAM_TERMS) -> DataFrame:
-    """Labelled URLs: blocked where a part of the host's name is one of ``terms``."""
-    named = F.arrays_overlap(F.split("host", "[.-]"), F.array(*map(F.lit, terms)))
-    return with_host_and_path(pages).where("host != ''").select("host", "path", named.alias("blocked"))
+def example_urls(spark: SparkSession) -> DataFrame:
+    """The labelled URLs that come with the library: host, path and blocked."""
+    kinds = [F.struct(F.lit(urls.strip()).alias("urls"), F.lit(blocked).alias("blocked")) for urls, blocked in ((UNWANTED, True), (ORDINARY, False))]
+    urls = spark.range(1).select(F.inline(F.array(*kinds))).select(F.explode(F.split("urls", "\n")).alias("url"), "blocked")
+    return with_host_and_path(urls).select("host", "path", "blocked")
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A verdict for every page's URL.
-
-    Without URLs of both kinds there is nothing to learn from, and what no rule
-    blocks is allowed.
-    """
+    """A verdict for every page's URL."""
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url")
-    labelled = labelled_by_terms(pages)
-    if labelled.select("blocked").distinct().count() < 2:
-        judged = with_host_and_path(pages).withColumns(
-            {"rule": _matching(RULES, "rule"), "verdict": F.coalesce(_matching(RULES, "verdict"), F.lit("allow"))}
-        )
-    else:
-        judged = judge_urls(pages, train_url_model(labelled))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    return judge_urls(pages, train_url_model(example_urls(spark))).select("page_id", "host", "path", "rule", "verdict")

@@ -1,6 +1,6 @@
 """URL rules, and a model that tells unwanted hosts it hasn't seen. All URLs are made up."""
 
-from farebox.llm.url_filter import judge_urls, train_url_model, with_host_and_path
+from farebox.llm.url_filter import example_urls, judge_urls, train_url_model, with_host_and_path
 
 
 def test_hosts_paths_and_rules(spark):
@@ -28,3 +28,17 @@ def test_hosts_paths_and_rules(spark):
     unseen = spark.createDataFrame([(1, "http://casinopills.example.com/a"), (2, "http://weathernews.example.com/a")], "page_id long, url string")
     assert [r.verdict for r in judge_urls(unseen, model).orderBy("page_id").collect()] == ["block", "allow"]
     assert judge_urls(unseen.limit(0), model).count() == 0
+
+
+def test_model_from_the_examples_judges_hosts_that_are_not_among_them(spark):
+    unwanted = "casinoworld pokerroom pillshop sexcams adultshop freeslot loans4you betting-odds lotto-prize xxxpics cheapviagra spamlinks".split()
+    ordinary = "newspaper librarian museumsnight gardeners schoolbooks weathermap mountaineer musicians footballer cookery townhistory travellers".split()
+    examples = example_urls(spark)
+    names = {r.host.split(".example")[0].split(".")[-1] for r in examples.collect()}
+    assert not names & {*unwanted, *ordinary}
+    hosts = [(i, f"https://{h}.example.com/en/{i}") for i, h in enumerate(unwanted + ordinary)]
+    # A repeated row changes nothing.
+    model = train_url_model(examples.union(examples))
+    judged = judge_urls(spark.createDataFrame(hosts, "page_id long, url string"), model, ()).collect()
+    blocked = {r.page_id for r in judged if r.verdict == "block"}
+    assert len(blocked) >= len(unwanted) * 0.6 and not blocked & set(range(len(unwanted), len(hosts)))
