@@ -4,7 +4,7 @@
    once, and one document stands for each.
 2. The hash range is cut into groups, a few more than two linked sets can
    differ in. Linked sets therefore agree in one whole group at least, and
-   meet where its content is the key.
+   meet where its content is the key. Only a set's fullest groups are needed.
 3. Each set is a point whose coordinates count its n-grams per group. Where sets
    meet, an R-tree over the points bounds their overlaps by the sum of the
    smaller coordinates. Sets that may link, directly or through others, form a
@@ -20,6 +20,7 @@ pair of blocks is worked on by itself.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,6 @@ FULL = 255  # a coordinate of so many n-grams or more bounds nothing
 BLOCK = 2048
 LEAF = 32
 SPARE_GROUPS = 3
-GROWTH = 1.3  # from one size band to the next
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9))
 
 
@@ -82,42 +82,51 @@ def _range_edges(groups: int) -> np.ndarray:
     return (np.arange(1, groups, dtype=np.float64) * (2.0**64 / groups)).astype(np.uint64)
 
 
-def _band_tops(largest: int) -> list[int]:
-    tops = [1]
-    while tops[-1] < largest:
-        tops.append(int(np.ceil(tops[-1] * GROWTH)) if tops[-1] > 3 else tops[-1] + 1)
-    return tops
+@cache
+def _groups(top: int, percent: int) -> int:
+    """Into how many groups sets of up to ``top`` n-grams are cut.
+
+    One more than linked sets can differ in, and as many as may stay empty in a
+    set of that size: six standard deviations above their mean number.
+    """
+    groups = 2 * top * (100 - percent) // (100 + percent) + 1
+    if groups == 1:
+        return 1
+    empty = groups * np.exp(-top / groups)
+    return groups + SPARE_GROUPS + int(empty + 6 * np.sqrt(empty))
 
 
 def meeting_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which two sets share one if they overlap by ``percent`` or more.
 
-    Sizes fall into bands. In a band whose largest set has ``top`` n-grams,
-    linked sets differ in at most 2 * top * (100 - percent) / (100 + percent)
-    of them, and there are more groups than that. A set also takes part in the
-    next band if a partner may be there. Empty groups serve as keys only where
-    a set has more of them than the spare groups make up for.
+    Sizes fall into bands up to each power of two. A set takes part in its own
+    and in each higher one that may hold a partner. A band's groups outnumber
+    the n-grams in which its linked sets can differ.
+
+    An n-gram that only one of two sets has changes one group. So among a set's
+    groups, the fullest first, one that a linked set has too comes after at most
+    as many others as the two differ in, and no more serve as keys. Should a set
+    fill too few groups for that, all do, the empty ones too. That hardly happens
+    at 80 percent; well below, unrelated sets often meet.
     """
     size = len(hashes)
     if not size:
         return np.empty(0, np.int64)
-    tops = _band_tops(size + 1)
-    band = next(i for i, top in enumerate(tops) if top >= size)
-    tops = _band_tops(tops[band] + 1)
+    largest = 100 * size // percent
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mix(hashes + ODD[0]), dtype=np.uint64)])
     keys = []
-    for b in (band, band + 1):
-        if b > band and 100 * size < percent * (tops[band] + 1):
-            continue
-        groups = 2 * tops[b] * (100 - percent) // (100 + percent) + 1
-        groups += SPARE_GROUPS if groups > 1 else 0
+    for band in range((size - 1).bit_length(), (largest - 1).bit_length() + 1):
+        top = 1 << band
+        groups = _groups(top, percent)
         ends = np.concatenate([[0], np.searchsorted(hashes, _range_edges(groups)), [size]])
-        filled = np.diff(ends) > 0
-        if groups - filled.sum() > SPARE_GROUPS:
-            filled[:] = True
+        counts = np.diff(ends)
+        needed = (size + min(top, largest)) * (100 - percent) // (100 + percent) + 1
+        chosen = np.argsort(-counts, kind="stable")
+        if np.count_nonzero(counts) >= needed:
+            chosen = chosen[:needed]
         content = sums[ends[1:]] - sums[ends[:-1]]
-        place = np.arange(groups, dtype=np.uint64) * ODD[2] + np.uint64(b)
-        keys.append(_mix(_mix(content) + place)[filled])
+        place = np.arange(groups, dtype=np.uint64) * ODD[2] + np.uint64(band)
+        keys.append(_mix(_mix(content) + place)[chosen])
     return np.concatenate(keys).view(np.int64)
 
 

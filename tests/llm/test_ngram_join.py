@@ -6,7 +6,7 @@ import numpy as np
 from texts import documents, words
 
 from farebox.llm.graphs import components
-from farebox.llm.ngram_join import keep_one_per_group, link_documents, link_sets
+from farebox.llm.ngram_join import keep_one_per_group, link_documents, link_sets, meeting_keys
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -102,3 +102,26 @@ def test_link_sets_with_more_ngrams_than_a_coordinate_counts():
     hashes = np.unique(np.random.default_rng(1).integers(0, 2**64, 150_000, np.uint64))
     near, far = np.delete(hashes, np.s_[::25]), hashes[::2]
     assert [set(pair) for pair in link_sets([hashes, far, near], 80)] == [{0, 2}]
+
+
+def random_set(rng: np.random.Generator, n: int) -> np.ndarray:
+    return np.unique(rng.integers(0, 2**64, n, dtype=np.uint64))
+
+
+def test_sets_that_just_link_share_a_key():
+    rng = np.random.default_rng(8)
+    for percent in (60, 80, 90):
+        for small in (1, 2, 3, 4, 7, 8, 9, 16, 33, 100, 128, 900, 1024):
+            for large in np.linspace(small, 100 * small // percent, 5).astype(int):
+                for _ in range(10):
+                    shared = -(-percent * (small + large) // (100 + percent))
+                    both = random_set(rng, shared)
+                    a, b = (np.union1d(both, random_set(rng, n - shared)) for n in (small, large))
+                    assert len(np.intersect1d(meeting_keys(a, percent), meeting_keys(b, percent)))
+
+
+def test_long_unrelated_sets_do_not_meet():
+    rng = np.random.default_rng(9)
+    for n in (1000, 2048, 5000):
+        keys = np.concatenate([np.unique(meeting_keys(random_set(rng, n), 80)) for _ in range(100)])
+        assert len(np.unique(keys)) == len(keys)
