@@ -3,11 +3,10 @@
 Documents are read as overlapping windows of words, and TF-IDF vectors of
 windows and benchmark passages are compared in a latent space. Its axes come
 from a singular value decomposition of the passages stacked with a random
-sketch of windows, so that terms that occur together count together. The sketch
-is a distributed pass over a sample of the texts, bounded by ``SAMPLE``; weights
-and the search cover all texts. Windows close to a passage are then compared
-word by word: a leak shares most of the passage's words in order, or half of
-them and the whole last sentence, which holds the answer.
+sketch of windows, so that terms that occur together count together. Weights,
+sketch and search are distributed passes over all texts. Windows close to a
+passage are then compared word by word: a leak shares most of the passage's words
+in order, or half of them and the whole last sentence, which holds the answer.
 """
 
 from __future__ import annotations
@@ -35,8 +34,8 @@ MIN_SHARED_WITH_ANSWER = 0.5
 REGISTERS = 32  # per term, to count the different words that follow it
 SLICE = 1024  # terms whose registers are merged together
 BLOCK = 512  # passages searched for at a time
-SAMPLE = 20_000  # texts, on average, that the latent axes are fitted to
 WORDS = 1 << 19  # searched together
+SKETCHED = 1 << 15  # words sketched together, few enough for the processor's cache
 TILE = 1 << 13  # steps compared with all passages at once
 
 
@@ -140,33 +139,41 @@ def corpus_sketch(texts: DataFrame, weights: np.ndarray, used: np.ndarray) -> np
 
     Each task adds up its own windows; sums of tasks meet per slice of terms.
     """
-    column = np.full(TERMS, -1, np.int64)
+    # Small numbers are sorted faster. Terms that aren't used share the last one.
+    column = np.full(TERMS, len(used), np.min_scalar_type(len(used)))
     column[used] = np.arange(len(used))
     random = np.random.default_rng(0).standard_normal((len(used), SKETCH)).astype(np.float32) * weights[used, None].astype(np.float32)
     slices = np.arange(0, len(used), 256)
 
+    def add_steps(texts: list[np.ndarray], total: np.ndarray) -> None:
+        lengths = np.array([len(words) for words in texts])
+        n_steps = lengths // STEP + 1  # no step reaches into the next text
+        shifts = (np.cumsum(n_steps) - n_steps) * STEP - (np.cumsum(lengths) - lengths)
+        columns = column[_terms(np.concatenate(texts))]
+        places = np.flatnonzero(columns < len(used))
+        if not len(places):
+            return
+        columns, step = columns[places], (places + np.repeat(shifts, lengths)[places]) // STEP
+        starts = np.flatnonzero(np.concatenate([[True], step[1:] != step[:-1]]))
+        rows = np.add.reduceat(random[columns], starts, axis=0)
+        row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(step))))
+        order = np.argsort(columns, kind="stable")
+        columns = columns[order]
+        firsts = np.flatnonzero(np.concatenate([[True], columns[1:] != columns[:-1]]))
+        total[columns[firsts]] += np.add.reduceat(rows[row[order]], firsts, axis=0)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((len(used), SKETCH))
+        some, size = [], 0
         for batch in batches:
-            terms, steps, offset = [], [], 0
             for words in hash_texts(batch.column("text")):
-                own = _terms(words)
-                places = np.flatnonzero(column[own] >= 0)
-                terms.append(own[places])
-                steps.append(places // STEP + offset)
-                offset += len(own) // STEP + 1
-            if not offset:
-                continue
-            term, step = np.concatenate(terms), np.concatenate(steps)
-            if not len(term):
-                continue
-            starts = np.flatnonzero(np.concatenate([[True], step[1:] != step[:-1]]))
-            rows = np.add.reduceat(random[column[term]], starts, axis=0)
-            row = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(step))))
-            order = np.argsort(column[term].astype(np.int32), kind="stable")
-            sorted_columns = column[term][order]
-            firsts = np.flatnonzero(np.concatenate([[True], sorted_columns[1:] != sorted_columns[:-1]]))
-            total[sorted_columns[firsts]] += np.add.reduceat(rows[row[order]], firsts, axis=0)
+                some.append(words)
+                size += len(words)
+                if size >= SKETCHED:
+                    add_steps(some, total)
+                    some, size = [], 0
+        if some:
+            add_steps(some, total)
         total *= weights[used, None]
         yield pa.RecordBatch.from_arrays(
             [pa.array(slices), pa.array([total[s : s + 256].tobytes() for s in slices], pa.binary())], names=["slice", "sums"]
@@ -201,7 +208,7 @@ def _no_leaks(texts: DataFrame) -> DataFrame:
     return texts.select("doc_id", F.lit(0).cast("long").alias("item_id"), F.lit(0.0).alias("shared")).where("false")
 
 
-def _search(texts: DataFrame, sample: DataFrame, passages: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray) -> DataFrame:
+def _search(texts: DataFrame, passages: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray) -> DataFrame:
     used = np.unique(np.concatenate([_terms(words) for _, words, _ in passages]))
     column = np.full(TERMS, -1, np.int64)
     column[used] = np.arange(len(used))
@@ -210,7 +217,7 @@ def _search(texts: DataFrame, sample: DataFrame, passages: list[tuple[int, np.nd
         terms = _terms(words)
         terms = terms[column[terms] >= 0]
         np.add.at(vectors[row], column[terms], weights[terms])
-    axes = latent_axes(vectors, corpus_sketch(sample, weights, used)).astype(np.float32)
+    axes = latent_axes(vectors, corpus_sketch(texts, weights, used)).astype(np.float32)
     norms = np.linalg.norm(vectors, axis=1)
     # What one use of a term adds to a window's product with each passage, in
     # whole numbers small enough that a window of one word alone fits 16 bits.
@@ -286,13 +293,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     weights = term_weights(texts)
-    sample = texts.sample(min(1.0, SAMPLE / max(1, texts.count())), seed=1)
     leaks, block = None, []
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text")
 
     def search(passages: list) -> None:
         nonlocal leaks
-        found = _search(texts, sample, passages, weights)
+        found = _search(texts, passages, weights)
         leaks = found if leaks is None else leaks.union(found)
 
     for item_id, text in items.toLocalIterator():

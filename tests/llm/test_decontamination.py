@@ -5,7 +5,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from texts import documents, words
 
-from farebox.llm.decontamination import drop_leaks, find_leaks, shared_in_order
+from farebox.llm import decontamination
+from farebox.llm.decontamination import STEP, TERM_BITS, TERMS, corpus_sketch, drop_leaks, find_leaks, shared_in_order
 from farebox.llm.word_hashes import hash_texts
 
 
@@ -65,6 +66,32 @@ def test_short_items_and_leaks_without_an_id(spark):
     assert sorted(r.text for r in drop_leaks(docs, benchmark).collect()) == sorted(t for i, t in texts.items() if i >= 500)
 
 
+def test_axes_are_fitted_to_all_texts(spark, monkeypatch):
+    sketched = []
+
+    def counted(texts, *more):
+        sketched.append(texts.count())
+        return corpus_sketch(texts, *more)
+
+    monkeypatch.setattr(decontamination, "corpus_sketch", counted)
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), F.format_string("one of many texts, number %d", "id").alias("text"))
+    benchmark = spark.createDataFrame([(1, "one of many texts, number 24999")], "item_id long, text string")
+    assert 24_999 in {r.doc_id for r in find_leaks(docs, benchmark).collect()}
+    assert sketched == [25_000]
+
+
+def test_sketch_equals_a_product_of_matrices(spark, monkeypatch):
+    texts = {i: " ".join(words(i % 7, 5 + 40 * (i % 4))) for i in range(40)} | {50: None, 51: ""}
+    hashes = [h >> np.uint64(64 - TERM_BITS) for h in hash_texts(pa.array(list(texts.values())))]
+    used, weights = np.unique(np.concatenate(hashes))[::2].astype(int), np.linspace(1, 2, TERMS)
+    steps = [h[i : i + STEP] for h in hashes for i in range(0, len(h), STEP)]
+    matrix = np.array([[(step == term).sum() * weights[term] for term in used] for step in steps])
+    random = np.random.default_rng(0).standard_normal((len(used), decontamination.SKETCH))
+    monkeypatch.setattr(decontamination, "SKETCHED", 100)
+    found = corpus_sketch(documents(spark, texts), weights, used)
+    assert np.allclose(found, matrix.T @ (matrix @ random), rtol=1e-4, atol=1e-2)
+
+
 def test_hashes_of_words():
     texts = ["The cat, (the CAT) ... 'x'", None, "", "  ", "\u00c9cole a" + "b" * 30 + "! \x0bthe", "ab cat"]
     hashes = [h.tolist() for h in hash_texts(pa.array(["skipped", *texts]).slice(1))]
