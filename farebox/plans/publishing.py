@@ -58,7 +58,10 @@ def publish_checked_files(spark: SparkSession, raw: dict[str, DataFrame], zones:
     present = published_trips(spark, trip_table, staged.schema).select(*FILE).distinct()
     new = report.where("status = 'published' AND staged_rows > 0").select(*FILE).join(present, FILE, "left_anti")
     if not new.isEmpty():
-        add_load(staged.join(new, FILE, "left_semi"), trip_table, FILE)
+        # The list of files is short, but one file may be large: its rows are
+        # dealt to as many writers as their size asks for.
+        rows = staged.join(F.broadcast(new), FILE, "left_semi")
+        add_load(rows.hint("rebalance", *map(F.col, FILE)), trip_table, FILE)
     return report
 
 

@@ -9,6 +9,7 @@ from compare import assert_same_rows
 from pyspark.sql import functions as F
 
 from farebox.operators.quality import Check, QualityGateError, quality_report, write_checked
+from farebox.plans import publishing
 from farebox.plans.publishing import FILE, PUBLISH_CHECKED_FILES_SQL, publish_checked_files, publish_checked_files_job, published_trips
 from farebox.plans.staging import stage_metered
 from farebox.sources import tables
@@ -42,6 +43,22 @@ def test_held_files_stay_out_and_reruns_add_nothing(spark, scratch, small_dir):
     assert FILE == ["service_type", "source_file"]
 
 
+def test_a_large_file_is_dealt_to_several_writers(spark, scratch, small_dir, monkeypatch):
+    """No task gets all trips of a file, also where Spark wouldn't broadcast the list of files by itself."""
+    plans = []
+    monkeypatch.setattr(publishing, "add_load", lambda rows, *more: plans.append(rows._jdf.queryExecution()))
+    raw = {"yellow": tables.trips(spark, small_dir, "yellow")}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        publish_checked_files(spark, raw, tables.zones(spark, small_dir), f"{scratch}/trips", f"{scratch}/work")
+        joins = [line for line in plans[0].executedPlan().toString().splitlines() if "LeftSemi" in line]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    assert plans[0].optimizedPlan().toString().startswith("RebalancePartitions")
+
+
 def test_an_error_stops_the_write(spark, scratch):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "b"), (7, None)], "id int, name string")
     parents = spark.createDataFrame([(1,), (None,)], "key long")
