@@ -48,12 +48,12 @@ def peak_trips_under_way(trips: DataFrame) -> DataFrame:
         "service_type", F.explode(F.sequence(F.date_add("trip_date", 1), "next_date")).alias("trip_date"), F.col("left").alias("change")
     )
     midnights = midnights.select("service_type", F.col("trip_date").cast("timestamp_ntz").alias("at"), "change", "trip_date")
-    in_day = Window.partitionBy("service_type", "trip_date").orderBy("at")
-    counted = (
-        moments.unionByName(midnights)
-        .groupBy("service_type", "trip_date", "at").agg(F.sum("change").alias("change"))
-        .withColumn("trips", F.sum("change").over(in_day))
-    )
+    # Rows of one moment count together in a running sum by range. Days are dealt
+    # to a set number of tasks, as small rows would else be gathered in a few.
+    in_day = Window.partitionBy("service_type", "trip_date").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_day = moments.unionByName(midnights).repartition(tasks, "service_type", "trip_date")
+    counted = by_day.withColumn("trips", F.sum("change").over(in_day))
     peaks = counted.groupBy("service_type", "trip_date").agg(F.min(F.struct((-F.col("trips")).alias("minus"), "at")).alias("peak"))
     return peaks.where("peak.minus < 0").select(
         "service_type", "trip_date", (-F.col("peak.minus")).alias("peak_trips"), F.col("peak.at").alias("peak_at")

@@ -51,3 +51,11 @@ def test_no_task_holds_a_whole_service(spark, mid_dir):
     plan = peak_trips_under_way_job(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
     ordered_moments = [line for line in plan.splitlines() if "Window" in line and "[at#" in line]
     assert ordered_moments and all("trip_date" in line for line in ordered_moments)
+
+
+def test_days_are_dealt_to_all_tasks(spark):
+    """Also small rows aren't gathered in a few tasks, whose memory would grow with the trips."""
+    rows = [("A", DAY + dt.timedelta(days=i), DAY + dt.timedelta(days=i, hours=1)) for i in range(60)]
+    found = peak_trips_under_way(spark.createDataFrame(rows, SCHEMA))
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert found.count() == 60
